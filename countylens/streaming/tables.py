@@ -1,0 +1,101 @@
+"""Partitioned parquet tables that micro-batches merge into.
+
+A merge rewrites only the partitions a batch touches: the merged rows of
+those partitions are first written to a staging folder (so the table is
+never read and overwritten by the same job), then swapped in with dynamic
+partition overwrite.  Merges are deterministic functions of (existing rows,
+batch), so replaying a batch after a restart leaves the table unchanged.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created in the same run."""
+    p, fs = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
+class PartitionedTable:
+    """A parquet table at ``path`` partitioned by one column."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_col: str, schema: StructType | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_col = partition_col
+        self.schema = schema
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, f"{self.path}/_SUCCESS") or (
+            is_directory(self.spark, self.path) and self._has_data()
+        )
+
+    def _has_data(self) -> bool:
+        p, fs = _fs_path(self.spark, self.path)
+        return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+
+    def read(self, values: list | None = None) -> DataFrame | None:
+        if not self.exists():
+            return None
+        df = self.spark.read.parquet(self.path)
+        if values is not None:
+            df = df.filter(F.col(self.partition_col).isin(*values))
+        return df
+
+    def replace_partitions(self, df: DataFrame, staging_root: str) -> None:
+        """Make ``df`` the full content of the partitions it holds."""
+        stage = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
+        df.write.mode("overwrite").partitionBy(self.partition_col).parquet(stage)
+        staged = self.spark.read.parquet(stage)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.partition_col).parquet(self.path))
+        remove_own_folder(self.spark, stage)
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame], staging_root: str) -> list:
+        """Merge a batch (which carries the partition column) into the table.
+
+        Only the partition values present in the batch are read and rewritten;
+        their list (one value per touched month or bucket) is the only thing
+        collected to the driver.  Returns that list.
+        """
+        values = [r[0] for r in batch.select(self.partition_col).distinct().collect()]
+        if not values:
+            return values
+        existing = self.read(values)
+        self.replace_partitions(combine(existing, batch), staging_root)
+        return values
+
+
+def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """Combine rule: batch rows replace existing rows with the same key."""
+
+    def combine(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if existing is None:
+            return batch
+        kept = existing.join(batch.select(*keys), keys, "left_anti")
+        return kept.unionByName(batch.select(*existing.columns))
+
+    return combine
