@@ -22,8 +22,12 @@ def strip_ws(c: ColumnOrName) -> Column:
 def fold_case(c: ColumnOrName) -> Column:
     """Case-fold text for matching: upper- then lower-casing maps letters such
     as the sharp s to their full folded form, so ``Straße`` and ``STRASSE``
-    compare equal."""
-    return F.lower(F.upper(_col(c)))
+    compare equal.
+
+    The optimizer rewrites ``lower(upper(x))`` to ``lower(x)``; the no-op
+    ``translate`` between the two keeps both steps.
+    """
+    return F.lower(F.translate(F.upper(_col(c)), "", ""))
 
 
 def place_key(

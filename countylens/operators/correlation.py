@@ -64,7 +64,10 @@ def target_correlations(
     pairs = []
     for t in targets:
         for f in features:
-            r = pearson(F.col(f"_m{index[t]}"), F.col(f"_m{index[f]}"), n, min_n)
+            # Order each pair canonically so (a, b) and (b, a) share one
+            # covariance aggregate; Spark de-duplicates identical aggregates.
+            lo, hi = sorted((index[t], index[f]))
+            r = pearson(F.col(f"_m{lo}"), F.col(f"_m{hi}"), n, min_n)
             pairs.append(F.struct(F.lit(t).alias("target"), F.lit(f).alias("feature"), r.alias("r")))
     grouped = masked.groupBy(*by) if by else masked
     agg = grouped.agg(n.cast("long").alias("n"), F.array(*pairs).alias("_pairs"))

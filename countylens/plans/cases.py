@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countylens.functions import lag_days, month_start, utc_date, week_start
+from countylens.functions import lag_days, month_start, week_start
 from countylens.operators.quantiles import grouped_quantiles
 from countylens.operators.ranking import rank_within
 from countylens.operators.winners import winner_per_key
@@ -49,10 +49,13 @@ def with_place(reports: DataFrame) -> DataFrame:
 
 def current_with_place(reports: DataFrame, counties_only: bool = False,
                        start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """The current table with its place key, partitioned by place.
+    """The current table, hash-partitioned by place.
 
-    Filters on place and date commute with the per-(place, date) choice, so
-    they are applied first and reach the parquet scan.
+    With ``counties_only`` the place is the county code itself and rows are
+    partitioned by ``fips``; otherwise the place key columns
+    (:data:`PLACE`) are added and used.  Filters on place and date commute
+    with the per-(place, date) choice, so they are applied first and reach
+    the parquet scan.
     """
     rows = reports.select(*CURRENT_COLUMNS)
     if counties_only:
@@ -61,10 +64,17 @@ def current_with_place(reports: DataFrame, counties_only: bool = False,
         rows = rows.filter(F.col("date") >= F.lit(start))
     if end is not None:
         rows = rows.filter(F.col("date") < F.lit(end))
+    if counties_only:
+        return winner_per_key(rows.repartition("fips"), ["fips", "date"], WINNER_ORDER)
     placed = with_place(rows).repartition(*PLACE)
     return winner_per_key(placed, PLACE + ["date"], WINNER_ORDER)
 
 
+def place_columns(counties_only: bool) -> list[str]:
+    """Partition columns of :func:`current_with_place` output."""
+    return ["fips"] if counties_only else PLACE
+
+
 def merge_reports(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert a batch of reports into a current table: per place and date the
     later ``reported_at`` wins.  Idempotent and order-free, so replaying a
@@ -85,9 +95,9 @@ def write_current_table(current: DataFrame, path: str) -> None:
     write_by_month(current, path)
 
 
-def _new_counts(current_placed: DataFrame) -> DataFrame:
+def _new_counts(current_placed: DataFrame, by: list[str] = PLACE) -> DataFrame:
     """Per place: differences to the place's latest earlier date."""
-    w = Window.partitionBy(*PLACE).orderBy("date")
+    w = Window.partitionBy(*by).orderBy("date")
     first = F.lag("date").over(w).isNull()
     prev_cases = F.lag("cases").over(w)
     prev_deaths = F.lag("deaths").over(w)
@@ -102,7 +112,7 @@ def _new_counts(current_placed: DataFrame) -> DataFrame:
 def daily_counts(reports: DataFrame, counties_only: bool = True) -> DataFrame:
     """Daily new cases and deaths per place from the current cumulative counts,
     with the place key, state and previous cumulative count kept."""
-    return _new_counts(current_with_place(reports, counties_only=counties_only))
+    return _new_counts(current_with_place(reports, counties_only=counties_only), place_columns(counties_only))
 
 
 def new_cases_per_county(reports: DataFrame) -> DataFrame:
@@ -111,8 +121,8 @@ def new_cases_per_county(reports: DataFrame) -> DataFrame:
 
 
 def rolling_average(daily: DataFrame, days: int = 7) -> DataFrame:
-    """Trailing ``days``-day mean of new cases (missing days count as zero)."""
-    w = Window.partitionBy(*PLACE).orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    """Trailing ``days``-day mean of new cases per county (missing days count as zero)."""
+    w = Window.partitionBy("fips").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
     return daily.select(
         "fips",
         "date",

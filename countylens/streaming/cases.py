@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countylens.functions import lag_days, month_start, utc_date
-from countylens.plans.cases import CURRENT_COLUMNS, _new_counts, merge_reports, state_totals, with_place
+from countylens.plans.cases import CURRENT_COLUMNS, _new_counts, merge_reports, state_totals
 from countylens.session import fresh_dir
 from countylens.sources.schemas import CASE_REPORTS
 from countylens.streaming.tables import PartitionedTable, is_directory, replace_by_key
@@ -94,7 +94,8 @@ def _combine_current(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def upsert_current(spark: SparkSession, batch: DataFrame, table: PartitionedTable, staging: str) -> list:
     """Merge one batch of reports into the current table; returns touched months."""
-    return table.merge(_current_batch(batch), _combine_current, staging)
+    months = [r[0] for r in batch.select(month_start("date")).distinct().collect()]
+    return table.merge(_current_batch(batch), _combine_current, staging, values=months)
 
 
 def run_case_upsert(spark: SparkSession, stream: DataFrame, paths: StreamPaths, once: bool = True):
@@ -235,8 +236,7 @@ def stream_daily_new_cases(spark: SparkSession, base: str) -> DataFrame:
     paths = StreamPaths(fresh_dir(spark, "stream_daily_new_cases"))
     run_timely_current(spark, read_report_stream(spark, base), paths)
     current = spark.read.parquet(paths.table("current")).select(*CURRENT_COLUMNS)
-    placed = with_place(current).repartition("_place_fips", "_place_state")
-    return _new_counts(placed).select("fips", "date", "cases", "new_cases")
+    return _new_counts(current.repartition("fips"), ["fips"]).select("fips", "date", "cases", "new_cases")
 
 
 def stream_late_report_counts(spark: SparkSession, base: str) -> DataFrame:

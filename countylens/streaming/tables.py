@@ -74,18 +74,26 @@ class PartitionedTable:
          .partitionBy(self.partition_col).parquet(self.path))
         remove_own_folder(self.spark, stage)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame], staging_root: str) -> list:
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame], staging_root: str,
+              values: list | None = None) -> list:
         """Merge a batch (which carries the partition column) into the table.
 
         Only the partition values present in the batch are read and rewritten;
         their list (one value per touched month or bucket) is the only thing
-        collected to the driver.  Returns that list.
+        collected to the driver.  Callers that know the values cheaply (from
+        the raw batch) pass them in.  Returns that list.
         """
-        values = [r[0] for r in batch.select(self.partition_col).distinct().collect()]
+        if values is None:
+            values = [r[0] for r in batch.select(self.partition_col).distinct().collect()]
         if not values:
             return values
         existing = self.read(values)
-        self.replace_partitions(combine(existing, batch), staging_root)
+        merged = combine(existing, batch)
+        if existing is None:
+            # Nothing to read back from: write the first content directly.
+            merged.write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path)
+        else:
+            self.replace_partitions(merged, staging_root)
         return values
 
 
