@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countylens.operators.columns import numeric_columns
 from countylens.operators.correlation import complete_rows, target_correlations
 from countylens.operators.ranking import rank_correlations
 from countylens.plans.cases import daily_counts
@@ -76,6 +77,16 @@ def change_correlations(shocks: DataFrame) -> DataFrame:
     return rank_correlations(corrs).select("feature", "r", "n", "rank")
 
 
+def numeric_change_correlations(shocks: DataFrame) -> DataFrame:
+    """The change against every other numeric column of the change table
+    (codes, coordinates and both rates included), over rows where all of
+    them are present, ranked ascending: the original study's screening of
+    every numeric column."""
+    cols = [c for c in numeric_columns(shocks) if c != "change"]
+    corrs = target_correlations(shocks, ["change"], cols)
+    return rank_correlations(corrs).select("feature", "r", "n", "rank")
+
+
 def by_period_correlations(shocks: DataFrame, before: str = "M03", after: str = "M04") -> DataFrame:
     """Each indicator against the rate, separately per period."""
     long = shocks.select(
@@ -196,6 +207,11 @@ def shock_correlations(spark: SparkSession, base: str) -> DataFrame:
     return change_correlations(shock_from_tables(Tables(spark, base)))
 
 
+def change_numeric_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """The change against every numeric column of the change table."""
+    return numeric_change_correlations(shock_from_tables(Tables(spark, base)))
+
+
 def period_correlations(spark: SparkSession, base: str) -> DataFrame:
     """Indicators against the March and the April rate."""
     return by_period_correlations(shock_from_tables(Tables(spark, base)))

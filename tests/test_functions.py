@@ -186,3 +186,16 @@ def test_global_positions_are_exact(spark):
     assert all(r.n == 1000 for r in got)
     by_pos = sorted(got, key=lambda r: r.pos)
     assert [r.v for r in by_pos] == sorted(r.v for r in got)
+
+
+def test_target_column_equals_matrix_column(spark):
+    df = spark.createDataFrame(
+        [(1.0, 2.0, 0.5, None), (2.0, 1.0, 0.1, 1.0), (3.0, 5.0, 0.9, 2.0), (4.0, 3.0, 0.2, 2.5), (5.0, 4.0, 0.4, 3.0)],
+        "a double, b double, c double, d double",
+    )
+    cols = ["a", "b", "c", "d"]
+    matrix = {(r.col_a, r.col_b): (r.r, r.n) for r in correlation_matrix(df, cols).collect()}
+    single = {r.feature: (r.r, r.n) for r in target_correlations(df, ["a"], cols, complete=cols).collect()}
+    for f in cols:
+        assert math.isclose(single[f][0], matrix[("a", f)][0], rel_tol=1e-12)
+        assert single[f][1] == matrix[("a", f)][1] == 4
