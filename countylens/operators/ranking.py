@@ -26,3 +26,18 @@ def top_correlations(corrs: DataFrame, k: int = 5, by: Sequence[str] = ("target"
     key = F.abs(F.col("r")) if absolute else F.col("r")
     ranked = rank_within(corrs, by, [key.desc_nulls_last(), F.col("feature").asc()])
     return ranked.filter(F.col("rank") <= k)
+
+
+def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, salt: str,
+                    buckets: int = 32, name: str = "rank") -> DataFrame:
+    """Exact top ``k`` rows per group without sorting a hot group in one task.
+
+    Rows are first ranked within (group, hash bucket of ``salt``) and only the
+    ``k`` best of each bucket survive; the final ranking sees at most
+    ``buckets * k`` rows per group.  The global top ``k`` is always among the
+    bucket winners, so the result is exact.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(salt)), F.lit(buckets))
+    first = rank_within(df.withColumn("_bucket", bucket), [*by, "_bucket"], order, "_bucket_rank")
+    survivors = first.filter(F.col("_bucket_rank") <= k).drop("_bucket", "_bucket_rank")
+    return rank_within(survivors, by, order, name).filter(F.col(name) <= k)

@@ -8,9 +8,11 @@ the latest ``reported_at`` wins, then the larger ``cases``, then the larger
 ``deaths`` (NULL lowest).  The choice is one ``max(struct)`` aggregation, so
 it does not depend on row order or batch split and is safe to re-apply.
 
-Rows are hash-partitioned by place once; the winner aggregation and the
-per-place windows (daily differences, rolling sums) reuse that partitioning,
-so the whole chain costs a single shuffle of the reports.
+The winner choice is a partial aggregation: identical copies and older
+versions of a place-day collapse inside each task before the shuffle, so a
+place or a group of copies holding a large share of all rows never lands in
+one task.  The per-place windows that follow (daily differences, rolling
+sums) see at most one row per place and day.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from countylens.functions import lag_days, month_start, week_start
 from countylens.operators.quantiles import grouped_quantiles
-from countylens.operators.ranking import rank_within
+from countylens.operators.ranking import top_k_per_group
 from countylens.operators.winners import winner_per_key
 from countylens.sources.readers import Tables
 from countylens.sources.writers import write_by_month
@@ -49,13 +51,12 @@ def with_place(reports: DataFrame) -> DataFrame:
 
 def current_with_place(reports: DataFrame, counties_only: bool = False,
                        start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """The current table, hash-partitioned by place.
+    """The current table: one winning row per place and date.
 
-    With ``counties_only`` the place is the county code itself and rows are
-    partitioned by ``fips``; otherwise the place key columns
-    (:data:`PLACE`) are added and used.  Filters on place and date commute
-    with the per-(place, date) choice, so they are applied first and reach
-    the parquet scan.
+    With ``counties_only`` the place is the county code itself (``fips``);
+    otherwise the place key columns (:data:`PLACE`) are added.  Filters on
+    place and date commute with the per-(place, date) choice, so they are
+    applied first and reach the parquet scan.
     """
     rows = reports.select(*CURRENT_COLUMNS)
     if counties_only:
@@ -65,9 +66,8 @@ def current_with_place(reports: DataFrame, counties_only: bool = False,
     if end is not None:
         rows = rows.filter(F.col("date") < F.lit(end))
     if counties_only:
-        return winner_per_key(rows.repartition("fips"), ["fips", "date"], WINNER_ORDER)
-    placed = with_place(rows).repartition(*PLACE)
-    return winner_per_key(placed, PLACE + ["date"], WINNER_ORDER)
+        return winner_per_key(rows, ["fips", "date"], WINNER_ORDER)
+    return winner_per_key(with_place(rows), PLACE + ["date"], WINNER_ORDER)
 
 
 def place_columns(counties_only: bool) -> list[str]:
@@ -182,8 +182,8 @@ def first_cases(reports: DataFrame) -> DataFrame:
 
 def top_counties(snapshot: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` counties with most cases per state; ties by smaller fips."""
-    ranked = rank_within(snapshot, ["state"], [F.col("cases").desc(), F.col("fips").asc()])
-    return ranked.filter(F.col("rank") <= k).select("state", "rank", "fips", "county", "cases")
+    ranked = top_k_per_group(snapshot, ["state"], [F.col("cases").desc(), F.col("fips").asc()], k, salt="fips")
+    return ranked.select("state", "rank", "fips", "county", "cases")
 
 
 def dips(reports: DataFrame) -> DataFrame:
@@ -210,10 +210,10 @@ def late_reports(reports: DataFrame) -> DataFrame:
 def revisions(reports: DataFrame) -> DataFrame:
     """County days with two or more distinct reports: first and final cases.
 
-    Rows are partitioned by (fips, date) once; the de-duplication and the
-    per-day aggregation both reuse that partitioning.
+    De-duplication is a partial aggregation, so copies collapse inside each
+    task before any shuffle; the per-day aggregation then sees distinct rows.
     """
-    rows = reports.select(*CURRENT_COLUMNS).filter(F.col("fips").isNotNull()).repartition("fips", "date").distinct()
+    rows = reports.select(*CURRENT_COLUMNS).filter(F.col("fips").isNotNull()).distinct()
     out = rows.groupBy("fips", "date").agg(
         F.count("*").cast("long").alias("n_versions"),
         F.min(F.struct("reported_at", "cases")).alias("_first"),

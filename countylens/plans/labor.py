@@ -128,13 +128,13 @@ def state_rollup(areas: DataFrame, series: DataFrame, observations: DataFrame, s
 def rate_deltas(series: DataFrame, observations: DataFrame, measure: int = 3) -> DataFrame:
     """Month-over-month change of every series of a measure.
 
-    Rows are partitioned by series once; de-duplication and the lag window
-    reuse that partitioning.  The previous value counts only when it is the
-    preceding calendar month.
+    Copies collapse in a partial aggregation before the shuffle; the lag
+    window then sees one row per series and month.  The previous value
+    counts only when it is the preceding calendar month.
     """
     ids = series.filter(F.col("measure_code") == measure).select("series_id")
     obs = observations.filter(F.col("period").rlike(MONTHLY)).join(ids, "series_id", "left_semi")
-    obs = obs.repartition("series_id").dropDuplicates(["series_id", "year", "period"])
+    obs = obs.dropDuplicates(["series_id", "year", "period"])
     rows = obs.select("series_id", "year", F.substring("period", 2, 2).cast("int").alias("month"), parse_decimal("value").alias("value"))
     idx = F.col("year") * 12 + F.col("month")
     w = Window.partitionBy("series_id").orderBy(idx)

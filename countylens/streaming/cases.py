@@ -7,8 +7,10 @@ the declared schema and keeps its progress in a checkpoint folder:
   ``reported_at`` wins), rewriting only the months the batch touches;
 * state daily totals are recomputed for exactly those months from the
   merged current table, so revisions replace earlier contributions;
-* late-report counts and first-case dates are streaming aggregations whose
-  updated groups are merged into their tables by key.
+* late-report counts are recomputed for the publication months a batch
+  touches from the distinct rows seen so far;
+* first-case dates are a streaming aggregation whose updated groups are
+  merged into a keyed table, which also yields exactly-once alerts.
 
 All merges are idempotent, so a batch replayed after a restart changes
 nothing, and results do not depend on arrival order.
@@ -25,7 +27,7 @@ from countylens.functions import lag_days, month_start, utc_date
 from countylens.plans.cases import CURRENT_COLUMNS, _new_counts, merge_reports, state_totals
 from countylens.session import fresh_dir
 from countylens.sources.schemas import CASE_REPORTS
-from countylens.streaming.tables import PartitionedTable, is_directory, replace_by_key
+from countylens.streaming.tables import PartitionedTable, is_directory
 
 TOO_LATE_MICROS = 336 * 3600 * 1_000_000
 
@@ -152,32 +154,47 @@ def run_timely_current(spark: SparkSession, stream: DataFrame, paths: StreamPath
     return _run(stream.writeStream.foreachBatch(each), paths.checkpoint, once)
 
 
-def late_count_groups(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation of distinct reports per state and publication day."""
-    rows = stream.dropDuplicates(CURRENT_COLUMNS).withColumn("lag_days", lag_days("reported_at", "date"))
-    return rows.groupBy("state", utc_date("reported_at").alias("published")).agg(
+def _late_counts(rows: DataFrame) -> DataFrame:
+    """Per state and publication day: rows, late rows and the largest lag."""
+    lagged = rows.withColumn("lag_days", lag_days("reported_at", "date"))
+    out = lagged.groupBy("state", "published").agg(
         F.count("*").cast("long").alias("n_rows"),
         F.count_if(F.col("lag_days") > 1).cast("long").alias("n_late"),
         F.max("lag_days").cast("int").alias("max_lag_days"),
     )
+    return out.withColumn("published_month", month_start("published"))
+
+
+def _union_distinct(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
+    rows = batch if existing is None else existing.select(*batch.columns).unionByName(batch)
+    return rows.distinct()
 
 
 def run_late_counts(spark: SparkSession, stream: DataFrame, paths: StreamPaths, once: bool = True):
-    """Late-report counts per state and publication day, merged by key."""
-    table = PartitionedTable(spark, paths.table("late_counts"), "published_month")
-    combine = replace_by_key(["state", "published"])
+    """Late-report counts per state and publication day.
+
+    Each batch's distinct rows (copies collapse in a partial aggregation) are
+    merged into ``seen`` by publication month; the counts of exactly those
+    months are then recomputed from ``seen``.  Both steps are idempotent, so
+    a replayed batch changes nothing.
+    """
+    seen = PartitionedTable(spark, paths.table("seen"), "published_month")
+    counts = PartitionedTable(spark, paths.table("late_counts"), "published_month")
 
     def each(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.withColumn("published_month", month_start("published")).persist()
-        table.merge(batch, combine, paths.staging)
-        batch.unpersist()
+        rows = batch.select(*CURRENT_COLUMNS).distinct().withColumn("published", utc_date("reported_at"))
+        rows = rows.withColumn("published_month", month_start("published")).persist()
+        months = seen.merge(rows, _union_distinct, paths.staging)
+        if months:
+            counts.replace_partitions(_late_counts(seen.read(months).drop("published_month")), paths.staging)
+        rows.unpersist()
 
-    return _run(late_count_groups(stream).writeStream.outputMode("update").foreachBatch(each), paths.checkpoint, once)
+    return _run(stream.writeStream.foreachBatch(each), paths.checkpoint, once)
 
 
 def first_case_groups(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: per county, the earliest date with a case, its
-    earliest publication and the place names of that row."""
+    """Streaming aggregation (partial per task): per county, the earliest date
+    with a case, its earliest publication and the place names of that row."""
     rows = stream.filter(F.col("fips").isNotNull() & (F.col("cases") >= 1))
     best = F.min(F.struct("date", "reported_at", "state", "county")).alias("_f")
     out = rows.groupBy("fips").agg(best)
@@ -185,28 +202,38 @@ def first_case_groups(stream: DataFrame) -> DataFrame:
                       F.col("_f.date").alias("first_date"), F.col("_f.reported_at").alias("first_reported_at"))
 
 
+FIRST_CASE_COLUMNS = ["fips", "state", "county", "first_date", "first_reported_at"]
+
+
+def _combine_first(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
+    rows = batch if existing is None else existing.select(*batch.columns).unionByName(batch)
+    best = rows.groupBy("fips", "bucket").agg(
+        F.min(F.struct("first_date", "first_reported_at", "state", "county")).alias("_f"),
+        F.min("first_batch").alias("first_batch"),
+    )
+    return best.select("fips", "_f.state", "_f.county", "_f.first_date", "_f.first_reported_at", "first_batch", "bucket")
+
+
 def run_first_case_alerts(spark: SparkSession, stream: DataFrame, paths: StreamPaths, once: bool = True,
                           buckets: int = 64):
-    """Two outputs: ``alerts`` (append-only, each county emitted once across
-    restarts, the first report seen with a case) and ``first_cases`` (the
-    order-free earliest case date per county, merged by key)."""
-    alerts = (stream.filter(F.col("fips").isNotNull() & (F.col("cases") >= 1))
-              .dropDuplicates(["fips"]).select("fips", "state", "county", "date", "reported_at"))
-    alert_query = _run(
-        alerts.writeStream.format("parquet").option("path", paths.table("alerts")).outputMode("append"),
-        f"{paths.checkpoint}/alerts", once,
-    )
+    """Two outputs: ``first_cases`` (order-free earliest case date per county,
+    with the batch that first saw the county) and ``alerts`` (partitioned by
+    batch: the counties first seen in that batch, so each county is emitted
+    exactly once across restarts and replays)."""
     table = PartitionedTable(spark, paths.table("first_cases"), "bucket")
-    combine = replace_by_key(["fips"])
+    alerts = PartitionedTable(spark, paths.table("alerts"), "first_batch")
 
-    def each(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.withColumn("bucket", F.pmod(F.col("fips"), F.lit(buckets))).persist()
-        table.merge(batch, combine, paths.staging)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("first_batch", F.lit(batch_id).cast("long")).withColumn(
+            "bucket", F.pmod(F.col("fips"), F.lit(buckets))
+        ).persist()
+        touched = table.merge(batch, _combine_first, paths.staging)
+        if touched:
+            fresh = table.read(touched).filter(F.col("first_batch") == batch_id).select(*FIRST_CASE_COLUMNS, "first_batch")
+            alerts.replace_partitions(fresh, paths.staging)
         batch.unpersist()
 
-    first_query = _run(first_case_groups(stream).writeStream.outputMode("update").foreachBatch(each),
-                       f"{paths.checkpoint}/first_cases", once)
-    return alert_query, first_query
+    return _run(first_case_groups(stream).writeStream.outputMode("update").foreachBatch(each), paths.checkpoint, once)
 
 
 # Jobs: (spark, base) -> DataFrame.  Each run keeps its checkpoint and tables
@@ -236,7 +263,7 @@ def stream_daily_new_cases(spark: SparkSession, base: str) -> DataFrame:
     paths = StreamPaths(fresh_dir(spark, "stream_daily_new_cases"))
     run_timely_current(spark, read_report_stream(spark, base), paths)
     current = spark.read.parquet(paths.table("current")).select(*CURRENT_COLUMNS)
-    return _new_counts(current.repartition("fips"), ["fips"]).select("fips", "date", "cases", "new_cases")
+    return _new_counts(current, ["fips"]).select("fips", "date", "cases", "new_cases")
 
 
 def stream_late_report_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -69,7 +69,9 @@ class PartitionedTable:
         """Make ``df`` the full content of the partitions it holds."""
         stage = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
         df.write.mode("overwrite").partitionBy(self.partition_col).parquet(stage)
-        staged = self.spark.read.parquet(stage)
+        # The declared schema lets an empty batch (a folder without data
+        # files) read as no rows, which then replaces no partition.
+        staged = self.spark.read.schema(df.schema).parquet(stage)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.path))
         remove_own_folder(self.spark, stage)

@@ -54,4 +54,4 @@ def test_month_filter_reaches_the_scan(spark, sf0001):
     scan = df._jdf.queryExecution().executedPlan().toString()
     formatted = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "GreaterThanOrEqual(date,2020-10-01)" in formatted and "LessThan(date,2020-11-01)" in formatted
-    assert scan.count("Exchange") == 1
+    assert scan.count("Exchange") == 2

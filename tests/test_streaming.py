@@ -66,7 +66,7 @@ def test_timely_new_cases_ignore_late_rows(spark, feeds):
     reports = feeds[0]
     paths = _restarted(spark, sc.run_timely_current, feeds, "timely")
     current = spark.read.parquet(paths.table("current")).select(*CURRENT_COLUMNS)
-    got = _new_counts(current.repartition("fips"), ["fips"]).select("fips", "date", "cases", "new_cases")
+    got = _new_counts(current, ["fips"]).select("fips", "date", "cases", "new_cases")
     timely = reports.filter(F.col("fips").isNotNull() & ~sc.too_late())
     expected = new_cases_per_county(timely).select("fips", "date", "cases", "new_cases")
     ok, why = same_rows(got.collect(), expected.collect())
