@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countylens.operators.counts import conditional_counts
 from countylens.operators.correlation import complete_rows
 from countylens.operators.evaluation import aligned_clusters, class_recall, cluster_agreement
 from countylens.operators.models import assign_clusters, fit_clusters, least_squares_two
@@ -71,11 +72,7 @@ def cluster_count_agreement(rows: DataFrame, ks: tuple[int, ...] = (2, 3, 4, 5),
 
 def threshold_counts(rows: DataFrame, threshold: int = 3000) -> DataFrame:
     """Counties below and at-or-above the case threshold."""
-    return rows.agg(
-        F.count("*").cast("long").alias("n"),
-        F.count_if(F.col("cases") < threshold).cast("long").alias("n_below"),
-        F.count_if(F.col("cases") >= threshold).cast("long").alias("n_above"),
-    )
+    return conditional_counts(rows, {"n_below": F.col("cases") < threshold, "n_above": F.col("cases") >= threshold})
 
 
 def _input(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from countylens.operators.columns import numeric_columns
 from countylens.operators.correlation import complete_rows, target_correlations
+from countylens.operators.counts import conditional_counts
 from countylens.operators.ranking import rank_correlations
 from countylens.plans.cases import daily_counts
 from countylens.plans.labor import area_rate_changes, measure_panel
@@ -56,12 +57,11 @@ def write_shock_table(shocks: DataFrame, path: str) -> None:
 def summary_counts(shocks: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Rows, NULL changes, complete rows and complete rows above the threshold."""
     complete = complete_rows(["change", *INDICATORS[:5]], drop_nan=False)
-    return shocks.agg(
-        F.count("*").cast("long").alias("n_rows"),
-        F.count_if(F.col("change").isNull()).cast("long").alias("n_null_change"),
-        F.count_if(complete).cast("long").alias("n_complete"),
-        F.count_if(complete & (F.col("change") > threshold)).cast("long").alias("n_above"),
-    )
+    return conditional_counts(shocks, {
+        "n_null_change": F.col("change").isNull(),
+        "n_complete": complete,
+        "n_above": complete & (F.col("change") > threshold),
+    }, total="n_rows")
 
 
 def preview(shocks: DataFrame, n: int = 20) -> DataFrame:

@@ -12,6 +12,7 @@ from countylens.functions import (
     region_code, strip_ws, threshold_label, utc_date, week_start,
 )
 from countylens.operators.correlation import correlation_matrix, target_correlations
+from countylens.operators.counts import conditional_counts
 from countylens.operators.evaluation import accuracy, best_matching, class_recall, cluster_agreement
 from countylens.operators.models import least_squares_two
 from countylens.operators.periods import pair_periods
@@ -199,3 +200,14 @@ def test_target_column_equals_matrix_column(spark):
     for f in cols:
         assert math.isclose(single[f][0], matrix[("a", f)][0], rel_tol=1e-12)
         assert single[f][1] == matrix[("a", f)][1] == 4
+
+
+def test_conditional_counts_skip_null_predicates(spark):
+    df = spark.createDataFrame([("a", 1), ("a", None), ("a", 5), ("b", 7), ("b", 7)], "g string, v int")
+    conds = {"small": F.col("v") < 3, "big": F.col("v") >= 3}
+    whole = conditional_counts(df, conds).collect()[0]
+    assert (whole.n, whole.small, whole.big) == (5, 1, 3)
+    grouped = {r.g: (r.n, r.small, r.big) for r in conditional_counts(df, conds, by=["g"]).collect()}
+    assert grouped == {"a": (3, 1, 1), "b": (2, 0, 2)}
+    empty = conditional_counts(df.filter(F.lit(False)), conds, total="rows").collect()[0]
+    assert (empty.rows, empty.small, empty.big) == (0, 0, 0)
