@@ -68,10 +68,16 @@ def measure_panel(areas: DataFrame, series: DataFrame, observations: DataFrame,
     The four measures are pivoted by conditional aggregation in one grouping
     (repeated identical rows collapse inside ``max``).  ``has_rate`` says
     whether the rate series had a row that month, even a missing value.
+
+    The grouping key is only ``area_code, year, month``; area type and text
+    are attached from the catalog afterwards.  So the shuffle carries no
+    text, and a caller that splits the panel by area type gets one shared
+    aggregation (the type filter lands on the catalog join, not below the
+    grouping), i.e. one scan and one shuffle of the observations.
     """
     catalog = area_catalog(areas, area_types)
     cat_series = series.filter(F.col("measure_code").isin(*measures)).select("series_id", "area_code", "measure_code").join(
-        catalog, "area_code"
+        catalog.select("area_code"), "area_code", "left_semi"
     )
     obs = observations.filter(F.col("period").rlike(MONTHLY))
     if years is not None:
@@ -80,10 +86,10 @@ def measure_panel(areas: DataFrame, series: DataFrame, observations: DataFrame,
     joined = obs.join(cat_series, "series_id")
     m = F.col("measure_code")
     aggs = [F.max(F.when(m == code, F.col("value"))).alias(MEASURES[code]) for code in (3, 4, 5, 6)]
-    out = joined.groupBy("area_code", "area_type_code", "area_text", "year", "month").agg(
-        *aggs, F.max(m == 3).alias("has_rate")
+    out = joined.groupBy("area_code", "year", "month").agg(*aggs, F.max(m == 3).alias("has_rate"))
+    return out.join(catalog, "area_code").select(
+        "area_code", "area_type_code", "area_text", "year", "month", *MEASURES.values(), "has_rate"
     )
-    return out
 
 
 def unemployment_panel(areas: DataFrame, series: DataFrame, observations: DataFrame) -> DataFrame:
@@ -103,25 +109,30 @@ def state_rollup(areas: DataFrame, series: DataFrame, observations: DataFrame, s
 
     A county belongs to the state whose abbreviation follows the last comma
     of its area text; the state area is the type-A area named like the state.
+    County and state rows of the panel feed one grouping by state and month
+    (conditional aggregates), so the observations are scanned and shuffled
+    once and every partial aggregate combines before the shuffle.
     """
     panel = measure_panel(areas, series, observations, ("F", "A"))
-    counties = panel.filter(F.col("area_type_code") == "F").withColumn(
-        "state_abbr", strip_ws(F.substring_index("area_text", ",", -1))
+    is_state = F.col("area_type_code") == "A"
+    states = state_codes.select(F.col("state_name").alias("_state_name"), F.col("state_abbr").alias("_state_abbr"))
+    rows = panel.join(states, (F.col("area_text") == F.col("_state_name")) & is_state, "left")
+    key = F.when(is_state, F.col("_state_abbr")).otherwise(strip_ws(F.substring_index("area_text", ",", -1)))
+    published = is_state & F.col("has_rate") & F.col("_state_abbr").isNotNull()
+    counted = (
+        (F.col("area_type_code") == "F") & F.col("unemployed").isNotNull() & F.col("labor_force").isNotNull()
     )
-    counted = counties.filter(F.col("unemployed").isNotNull() & F.col("labor_force").isNotNull())
-    county_agg = counted.groupBy("state_abbr", "year", "month").agg(
-        F.count("*").cast("long").alias("n_counties"),
-        F.sum("unemployed").alias("_unemployed"),
-        F.sum("labor_force").alias("_labor_force"),
+    out = rows.groupBy(key.alias("state_abbr"), "year", "month").agg(
+        F.count_if(published).alias("_n_state"),
+        F.max(F.when(published, F.col("rate"))).alias("published_rate"),
+        F.count_if(counted).cast("long").alias("n_counties"),
+        F.sum(F.when(counted, F.col("unemployed"))).alias("_unemployed"),
+        F.sum(F.when(counted, F.col("labor_force"))).alias("_labor_force"),
     )
-    states = state_codes.select(F.col("state_name").alias("area_text"), "state_abbr")
-    state_rows = panel.filter((F.col("area_type_code") == "A") & F.col("has_rate")).join(states, "area_text")
-    out = state_rows.join(county_agg, ["state_abbr", "year", "month"], "left")
-    return out.select(
-        "state_abbr", "year", "month",
-        F.col("rate").alias("published_rate"),
+    return out.filter(F.col("_n_state") > 0).select(
+        "state_abbr", "year", "month", "published_rate",
         F.try_divide(F.lit(100.0) * F.col("_unemployed"), F.col("_labor_force")).alias("county_rate"),
-        F.coalesce(F.col("n_counties"), F.lit(0)).cast("long").alias("n_counties"),
+        "n_counties",
     )
 
 

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countylens.operators.columns import numeric_columns
-from countylens.operators.correlation import complete_rows, target_correlations
+from countylens.operators.correlation import complete_rows, pearson, target_correlations
 from countylens.operators.counts import conditional_counts
 from countylens.operators.ranking import rank_correlations
 from countylens.plans.cases import daily_counts
 from countylens.plans.labor import area_rate_changes, measure_panel
 from countylens.plans.places import centroids, clean_counties, county_key, place_keys
 from countylens.functions import fold_case, month_start
+from countylens.session import checkpointed
 from countylens.sources.readers import Tables
 from countylens.sources.schemas import INDICATORS
 from countylens.sources.writers import write_table
@@ -107,23 +108,31 @@ def by_state_correlations(shocks: DataFrame, min_n: int = 3) -> DataFrame:
 
 
 def case_correlation(shocks: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Change against October cumulative cases and deaths, per measure."""
+    """Change against October cumulative cases and deaths, per measure.
+
+    Each measure has its own complete rows (a NULL death count leaves the
+    case pair intact); both pairs are aggregated in the same single pass.
+    """
     rows = shocks.filter(F.col("change").isNotNull() & ~F.isnan("change")).select("county_fips", "change")
     joined = rows.join(snapshot.select(F.col("fips").alias("county_fips"), "cases", "deaths"), "county_fips")
-    out = []
+    parts = []
     for measure in ("cases", "deaths"):
-        corr = target_correlations(joined, [measure], ["change"], drop_nan=False)
-        out.append(corr.select(F.lit(measure).alias("measure"), "n", "r"))
-    return out[0].unionByName(out[1])
+        ok = complete_rows([measure, "change"], drop_nan=False)
+        n = F.count_if(ok)
+        r = pearson(F.when(ok, F.col("change").cast("double")), F.when(ok, F.col(measure).cast("double")), n)
+        parts.append(F.struct(F.lit(measure).alias("measure"), n.cast("long").alias("n"), r.alias("r")))
+    return joined.agg(F.array(*parts).alias("_m")).select(F.inline("_m"))
 
 
 def cases_by_class(shocks: DataFrame, reports: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Monthly new cases and deaths of counties above and at-or-below the
     threshold.  Daily counts are pre-aggregated per county and month before
     the join, so the join sees one row per county-month."""
-    labels = shocks.filter(F.col("change").isNotNull()).select(
+    # One row per county, used twice (class sizes and the join): written once
+    # to the shared checkpoint folder so the change table is built once.
+    labels = checkpointed(shocks.filter(F.col("change").isNotNull()).select(
         F.col("county_fips").alias("fips"), F.when(F.col("change") <= threshold, 0).otherwise(1).alias("label")
-    )
+    ))
     sizes = labels.groupBy("label").agg(F.count("*").cast("long").alias("counties"))
     monthly = daily_counts(reports).groupBy("fips", month_start("date").alias("month")).agg(
         F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths")
