@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countylens.functions import week_start
+from countylens.functions import month_start, week_start
 from countylens.operators.correlation import correlation_matrix, target_correlations
 from countylens.operators.positions import with_global_position
 from countylens.operators.quantiles import grouped_quantiles
 from countylens.operators.ranking import rank_correlations, top_correlations
-from countylens.plans.cases import daily_counts, month_snapshot
+from countylens.plans.cases import current_with_place, daily_counts, month_snapshot
 from countylens.plans.places import clean_counties
 from countylens.plans.shocks import shock_from_tables
 from countylens.sources.loaders import load_mask_survey as _load_mask
@@ -93,19 +93,25 @@ def indicator_quantiles(counties: DataFrame, indicators: tuple[str, ...] = ("abs
     return out.select("state_abbr", "indicator", "q", "value", F.col("n").cast("long").alias("n"))
 
 
-def weekly_by_income_quartile(counties: DataFrame, reports: DataFrame) -> DataFrame:
-    """Weekly new cases summed per quartile of the interquartile income range.
+def income_quartiles(counties: DataFrame) -> DataFrame:
+    """``fips, quartile`` of the interquartile income range (1 = lowest).
 
-    Quartiles come from exact positions in the (income range, county code)
-    order, computed without moving all counties into one task.
+    Counties are ordered by (income range, county code); position ``i`` of
+    ``n`` falls in quartile ``floor(4 (i - 1) / n) + 1``.  Positions are exact
+    and computed without moving all counties into one task.
     """
     x = F.col("interquartile_income_range")
     ranked = counties.filter(x.isNotNull() & ~F.isnan(x)).select("county_fips", "interquartile_income_range")
     ranked = with_global_position(ranked, ["interquartile_income_range", "county_fips"], "_pos", total="_n")
-    quartiles = ranked.select(
+    return ranked.select(
         F.col("county_fips").alias("fips"),
         (F.floor(F.lit(4) * (F.col("_pos") - 1) / F.col("_n")) + 1).cast("int").alias("quartile"),
     )
+
+
+def weekly_by_income_quartile(counties: DataFrame, reports: DataFrame) -> DataFrame:
+    """Weekly new cases summed per quartile of the interquartile income range."""
+    quartiles = income_quartiles(counties)
     sizes = quartiles.groupBy("quartile").agg(F.count("*").cast("long").alias("counties"))
     weekly = daily_counts(reports).groupBy("fips", week_start("date").alias("week_start")).agg(
         F.sum("new_cases").alias("new_cases")
@@ -118,6 +124,36 @@ def weekly_by_income_quartile(counties: DataFrame, reports: DataFrame) -> DataFr
     return out.join(sizes, "quartile").select("quartile", "week_start", "counties", "reporting_counties", "new_cases")
 
 
+def death_case_ratio_by_quartile(counties: DataFrame, reports: DataFrame) -> DataFrame:
+    """Cumulative deaths over cumulative cases per income-range quartile and month.
+
+    Each county's figures for a month are those of its latest current report
+    dated in that month.  Counties whose latest report has both counts count
+    in ``counties_with_deaths`` and feed the sums; the ratio is
+    ``deaths / cases`` over them, NULL when their cases sum to 0.  The
+    per-county choice is a partial max-struct aggregate, and the final
+    grouping (only four quartiles) combines map-side before its shuffle.
+    """
+    quartiles = income_quartiles(counties)
+    sizes = quartiles.groupBy("quartile").agg(F.count("*").cast("long").alias("counties"))
+    current = current_with_place(reports, counties_only=True)
+    latest = current.groupBy("fips", month_start("date").alias("month")).agg(
+        F.max(F.struct("date", "cases", "deaths")).alias("_r")
+    ).select("fips", "month", F.col("_r.cases").alias("cases"), F.col("_r.deaths").alias("deaths"))
+    both = F.col("cases").isNotNull() & F.col("deaths").isNotNull()
+    out = latest.join(quartiles, "fips").groupBy("quartile", "month").agg(
+        F.count("*").cast("long").alias("reporting_counties"),
+        F.count_if(both).cast("long").alias("counties_with_deaths"),
+        F.coalesce(F.sum(F.when(both, F.col("cases"))), F.lit(0)).cast("long").alias("cases"),
+        F.coalesce(F.sum(F.when(both, F.col("deaths"))), F.lit(0)).cast("long").alias("deaths"),
+    )
+    ratio = F.try_divide(F.col("deaths").cast("double"), F.col("cases"))
+    return out.join(sizes, "quartile").select(
+        "quartile", "month", "counties", "reporting_counties", "counties_with_deaths", "cases", "deaths",
+        F.when(F.col("cases") != 0, ratio).alias("death_case_ratio"),
+    )
+
+
 # Jobs: (spark, base) -> DataFrame
 
 
@@ -176,3 +212,9 @@ def weekly_cases_by_income_quartile(spark: SparkSession, base: str) -> DataFrame
     """Weekly new cases per income-range quartile."""
     t = Tables(spark, base)
     return weekly_by_income_quartile(clean_counties(t), t.case_reports)
+
+
+def death_case_ratio_by_income_quartile(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly deaths-to-cases ratio per income-range quartile."""
+    t = Tables(spark, base)
+    return death_case_ratio_by_quartile(clean_counties(t), t.case_reports)

@@ -39,6 +39,7 @@ PLANNED = [
     "case_snapshot_latest", "month_case_snapshot", "top_counties_by_cases", "revision_audit", "late_report_audit",
     "shock_table", "shock_correlations", "cases_by_shock_class", "county_profile", "link_coverage_audit",
     "state_unemployment_rollup", "monthly_rate_deltas", "weekly_cases_by_income_quartile", "mobility_map",
+    "death_case_ratio_by_income_quartile",
 ]
 
 
