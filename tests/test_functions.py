@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from countylens.functions import (
@@ -211,3 +213,16 @@ def test_conditional_counts_skip_null_predicates(spark):
     assert grouped == {"a": (3, 1, 1), "b": (2, 0, 2)}
     empty = conditional_counts(df.filter(F.lit(False)), conds, total="rows").collect()[0]
     assert (empty.rows, empty.small, empty.big) == (0, 0, 0)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(-5, 5))), max_size=40))
+def test_conditional_counts_equal_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "g string, v int")
+    conds = {"neg": F.col("v") < 0, "zero": F.col("v") == 0}
+    got = {r.g: (r.n, r.neg, r.zero) for r in conditional_counts(df, conds, by=["g"]).collect()}
+    want = {}
+    for g, v in rows:
+        n, neg, zero = want.get(g, (0, 0, 0))
+        want[g] = (n + 1, neg + (v is not None and v < 0), zero + (v == 0))
+    assert got == want
