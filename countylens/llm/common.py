@@ -14,6 +14,12 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """Mark a materialised table of a few narrow columns for broadcast if it
+    has at most ``most_rows`` rows; a larger one is joined by a shuffle."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
 def texts_as_bytes(column: pa.ChunkedArray | pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of each text of an Arrow column; null counts as empty."""
     for value in column.cast(pa.binary()):

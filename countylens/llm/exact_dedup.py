@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countylens.llm.common import one_row_per_key, table, texts_as_bytes, with_text_key
+from countylens.llm.common import broadcast_if_small, one_row_per_key, table, texts_as_bytes, with_text_key
 from countylens.session import checkpointed
 
 #: Fingerprints that one merged filter block holds on average, at most.
@@ -119,7 +119,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     digests = checkpointed(
         keyed.mapInArrow(_digests, "doc_id long, text_key long, sha binary, fingerprint long")
         .withColumn("row", F.monotonically_increasing_id()))
-    repeated = checkpointed(repeated_fingerprints(digests, digests.count()))
+    repeated = broadcast_if_small(checkpointed(repeated_fingerprints(digests, digests.count())))
 
     # Byte verification: grouping by the text itself tells equal texts from
     # texts that merely share a fingerprint.  Copies collapse before the shuffle.
