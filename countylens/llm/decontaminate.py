@@ -116,7 +116,7 @@ class Phrases:
 
 def _within(places: np.ndarray, at: np.ndarray, slop: int) -> np.ndarray:
     """Which of ``at`` have one of the sorted ``places`` within ``slop``."""
-    nearest = np.searchsorted(places, at - slop)
+    nearest = np.searchsorted(places, (at - slop).astype(places.dtype))
     found = nearest < len(places)
     found[found] = places[nearest[found]] <= at[found] + slop
     return found
@@ -126,24 +126,30 @@ def _search(segment: dict, phrases: Phrases, slop: int) -> Iterator[tuple[int, i
     """For each phrase that occurs: its number, its length, the positions of
     its exact occurrences and those of occurrences with words out of place."""
     ends = np.frombuffer(segment["ends"], "<i8")
-    postings = np.frombuffer(segment["postings"], "<i4").astype("i8")
+    postings = np.frombuffer(segment["postings"], "<i4")
     terms = pc.index_in(phrases.vocabulary, value_set=segment["terms"]).fill_null(-1).to_numpy(zero_copy_only=False)
     here = np.where(phrases.windows < 0, -2, np.r_[terms, -1][phrases.windows])
     begins = np.r_[0, ends[:-1]]
+    counts = ends - begins
     for number in np.flatnonzero((here != -1).all(axis=1)):
         window = here[number][here[number] >= 0]
-        # Rarest first: the candidates never outgrow the shortest list.
-        order = np.argsort((ends - begins)[window], kind="stable")
-        lists = [(int(o), postings[begins[window[o]]:ends[window[o]]]) for o in order]
-        near = exact = lists[0][1] - lists[0][0]
-        if slop:
-            near = np.unique(near[:, None] + np.arange(-slop, slop + 1))
-        for place, positions in lists[1:]:
-            near = near[_within(positions, near + place, slop)]
-            if not len(near):
+        # Rarest first: the candidates never outgrow the shortest list.  Around a
+        # match every word stands within twice the slop of its place beside the
+        # rarest word, which leaves few candidates for the two exact tests.
+        order = np.argsort(counts[window], kind="stable").tolist()
+        places = [(o, postings[begins[window[o]]:ends[window[o]]]) for o in order]
+        candidates = places[0][1].astype("i8") - order[0]
+        for place, positions in places[1:]:
+            candidates = candidates[_within(positions, candidates + place, 2 * slop)]
+            if not len(candidates):
                 break
-            if len(exact):
-                exact = exact[_within(positions, exact + place, 0)]
+        if not len(candidates):
+            continue
+        exact = candidates
+        near = np.unique(candidates[:, None] + np.arange(-slop, slop + 1))
+        for place, positions in places:
+            exact = exact[_within(positions, exact + place, 0)]
+            near = near[_within(positions, near + place, slop)]
         if len(near):
             yield int(number), len(window), exact, near
 
