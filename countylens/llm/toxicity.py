@@ -9,6 +9,7 @@ words are then scored by character sequences learnt from labelled documents.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -26,6 +27,12 @@ from countylens.session import checkpointed
 FIT_DOCS = 20_000
 #: Words whose evidence a task remembers.
 REMEMBERED = 500_000
+#: Characters of the longest beginning of a word that is a piece of evidence.
+LONGEST_BEGINNING = 9
+#: Log odds from which a sequence counts as evidence.
+LEAST_ODDS = 0.5
+#: Documents from which a word is judged by itself and not by its parts.
+KNOWN_WORD = 5
 #: Standard errors by which a sequence's log odds are lowered, so that rare ones count little.
 CAUTION = 2.0
 
@@ -92,16 +99,19 @@ def restore(word: str, costs: list) -> str:
     return min((cost + costs[a][b][0], plain) for (a, b), (cost, plain) in paths.items())[1]
 
 
-def plain_words(text: str) -> set[str]:
-    """The distinct lower-case words, with letters spaced apart put together."""
+def plain_words(text: str) -> Counter[str]:
+    """How often each lower-case word occurs, with letters spaced apart put together."""
     text = text.lower()
-    return set(text.split()).union(run.replace(" ", "") for run in _SPACED.findall(text))
+    words = Counter(text.split())
+    words.update(run.replace(" ", "") for run in _SPACED.findall(text))
+    return words
 
 
 def sequences(word: str) -> list[str]:
-    """Runs of four and five characters of a word and its edges."""
+    """A word between its edges, runs of four and five characters of that, and longer beginnings."""
     edged = f"^{word}$"
-    return [edged[i:i + n] for n in (4, 5) for i in range(max(1, len(edged) - n + 1))]
+    runs = [edged[i:i + n] for n in (4, 5) for i in range(len(edged) - n + 1)]
+    return [edged, *runs, *[edged[:n] for n in range(6, min(len(edged) - 1, LONGEST_BEGINNING) + 1)]]
 
 
 def spellings(word: str, costs: list) -> list[str]:
@@ -113,37 +123,49 @@ def spellings(word: str, costs: list) -> list[str]:
     return found
 
 
+#: What a text is judged by: the evidence of its most telling word and of the
+#: second, and that of all words together and per hundred words.
+SIGNALS = ("first", "second", "total", "density")
+
+
 @dataclass
 class Model:
     """Everything a task needs to score texts."""
 
     costs: list
     evidence: dict[str, float] = field(default_factory=dict)
-    weights: tuple[float, ...] = (0.0, 0.0, 0.0)
+    weights: tuple[float, ...] = (0.0,) * (len(SIGNALS) + 1)
     known: dict[str, float] = field(default_factory=dict)
 
     def _of_word(self, word: str) -> float:
-        found = self.evidence
-        return max((found[s] for w in spellings(word, self.costs) for s in sequences(w) if s in found), default=0.0)
-
-    def signals(self, text: str) -> tuple[float, float]:
-        """The strongest evidence of any word, and that of all words together."""
+        found, most = self.evidence, 0.0
+        for spelling in spellings(word, self.costs):
+            runs = sequences(spelling)
+            own = found.get(runs[0])
+            most = max(most, own if own is not None else max((found[s] for s in runs if s in found), default=0.0))
+        return most
+
+    def signals(self, text: str) -> tuple[float, ...]:
+        """The values of SIGNALS for a text."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        known, most, total = self.known, 0.0, 0.0
-        for word in plain_words(text):
+        known, words = self.known, plain_words(text)
+        first = second = total = 0.0
+        for word, n in words.items():
             e = known.get(word)
             if e is None:
                 e = known[word] = self._of_word(word)
             if e:
-                total += e
-                most = max(most, e)
-        return most, float(np.log1p(total))
+                total += e * n
+                if e > first:
+                    first, second = e, first
+                elif e > second:
+                    second = e
+        return first, second, math.log1p(total), math.log1p(100 * total / max(1, words.total()))
 
     def score(self, text: str) -> float:
-        a, b, c = self.weights
-        most, total = self.signals(text)
-        return float(1 / (1 + np.exp(-np.clip(a + b * most + c * total, -30, 30))))
+        x = self.weights[0] + sum(w * s for w, s in zip(self.weights[1:], self.signals(text)))
+        return 1 / (1 + math.exp(-min(max(x, -30.0), 30.0)))
 
 
 def _sequence_counts(sample: DataFrame, costs: list) -> DataFrame:
@@ -170,16 +192,20 @@ def _sequence_counts(sample: DataFrame, costs: list) -> DataFrame:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Logistic regression with an intercept by Newton steps."""
+    """Logistic regression by Newton steps: an intercept and weights of at least 0."""
+    used = [0, *range(1, x.shape[1] + 1)]
     x = np.column_stack([np.ones(len(x)), x])
-    w = np.zeros(x.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve(x.T * (p * (1 - p) + 1e-9) @ x + ridge * np.eye(len(w)), x.T @ (y - p) - ridge * w)
-        w += step
-        if np.abs(step).max() < 1e-6:
-            break
-    return w
+    while True:
+        own, w = x[:, used], np.zeros(len(used))
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(own @ w, -30, 30)))
+            step = np.linalg.solve(own.T * (p * (1 - p) + 1e-9) @ own + ridge * np.eye(len(w)), own.T @ (y - p) - ridge * w)
+            w += step
+            if np.abs(step).max() < 1e-6:
+                break
+        if len(used) == 1 or w[1:].min() >= 0:
+            return np.bincount(used, w, x.shape[1])
+        del used[1 + int(w[1:].argmin())]
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
@@ -198,23 +224,24 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
                           .join(F.broadcast(chosen), "doc_id")  # at most FIT_DOCS rows
                           .withColumn("teaches", F.pmod(F.xxhash64(F.lit("teach"), "doc_id"), F.lit(3)) > 0))
     teaching = sample.filter("teaches")
-    toxic, every = teaching.agg(F.count_if("toxic = 1"), F.count("*")).first()
+    toxic, every = teaching.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     t, o = F.col("toxic") + 0.5, F.col("other") + 0.5
     odds = F.log(t / (toxic + 1)) - F.log(o / (every - toxic + 1)) - CAUTION * F.sqrt(1 / t + 1 / o)
-    strong = _sequence_counts(teaching, model.costs).select("sequence", odds.alias("odds")).filter("odds > 0")
+    own = F.col("sequence").startswith("^") & F.col("sequence").endswith("$") & (F.col("toxic") + F.col("other") >= KNOWN_WORD)
+    strong = (_sequence_counts(teaching, model.costs).select("sequence", F.greatest(odds, F.lit(0.0)).alias("odds"), own.alias("own"))
+              .filter((F.col("odds") > LEAST_ODDS) | F.col("own")).select("sequence", "odds"))
     model.evidence = dict(map(tuple, strong.collect()))  # sequences of a bounded sample
 
     def signals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.signals(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*[pa.array([f[i] for f in found], pa.float64()) for i in (0, 1)], batch.column("toxic")],
-                ["most", "total", "toxic"])
+            found = np.array([model.signals(t) for t in batch.column("text").to_pylist()]).reshape(-1, len(SIGNALS))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found.T), batch.column("toxic")], [*SIGNALS, "toxic"])
 
     rest = sample.filter("NOT teaches").select("text", F.col("toxic").cast("double").alias("toxic"))
-    seen = np.array(rest.mapInArrow(signals, "most double, total double, toxic double").collect()).reshape(-1, 3)
-    seen = np.r_[seen, [[0.0, 0.0, 0.0]]]  # a text without evidence isn't toxic
-    model.weights = tuple(_logistic(seen[:, :2], seen[:, 2]).tolist())
+    kinds = ", ".join(f"{c} double" for c in (*SIGNALS, "toxic"))
+    seen = np.array(rest.mapInArrow(signals, kinds).collect()).reshape(-1, len(SIGNALS) + 1)
+    seen = np.r_[seen, np.zeros((1, seen.shape[1]))]  # a text without evidence isn't toxic
+    model.weights = tuple(_logistic(seen[:, :-1], seen[:, -1]).tolist())
     model.known.clear()
     return model
 
