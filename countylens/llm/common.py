@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,6 +28,33 @@ def texts_as_bytes(column: pa.ChunkedArray | pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+#: What counts as a word in statistics over the corpus.
+WORD = re.compile(r"[^\W_]{3,}")
+#: Distinct words that a task holds before it passes their counts on.
+HELD_WORDS = 1 << 19
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word`` (lower-case) and ``n``, how often it occurs in all texts of ``docs``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())],
+                                              ["word", "n"])
+
+        for batch in batches:
+            for text in batch.column("text"):
+                seen.update(WORD.findall((text.as_py() or "").lower()))
+                if len(seen) > HELD_WORDS:
+                    yield counted()
+                    seen.clear()
+        yield counted()
+
+    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def with_text_key(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` with ``text_key``, a 64-bit hash of the text.
 
