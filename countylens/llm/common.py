@@ -7,9 +7,11 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countylens.session import checkpointed
+
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The table ``<base>/<name>.parquet``."""
@@ -79,9 +81,16 @@ def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, _matches(rows, keys), "left_anti").select("doc.*")
 
 
-def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` named by ``keys``; of identical rows, one."""
+def kept_rows(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judged`` keeps; of identical rows, one.
+
+    ``judged`` has ``doc_id``, ``text_key`` and ``kept`` for every row.  Only
+    keys that go or that occur more than once are looked up, so the texts of
+    all other rows stay where they are read.
+    """
+    marked = judged.groupBy("doc_id", "text_key").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    marked = broadcast_if_small(checkpointed(marked.filter("NOT kept OR n > 1").drop("n")))
     rows = _keyed(docs)
-    kept = rows.join(keys, _matches(rows, keys), "left_semi")
-    same = Window.partitionBy("id", "key").orderBy("id")
-    return kept.withColumn("nth", F.row_number().over(same)).filter("nth = 1").select("doc.*")
+    found = rows.join(marked, _matches(rows, marked), "left")
+    repeated = found.filter("kept").dropDuplicates(["id", "key"])
+    return found.filter("kept IS NULL").union(repeated).select("doc.*")

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countylens.llm.common import broadcast_if_small, one_row_per_key, table, texts_as_bytes, with_text_key
+from countylens.llm.common import broadcast_if_small, kept_rows, table, texts_as_bytes, with_text_key
 from countylens.session import checkpointed
 
 #: Fingerprints that one merged filter block holds on average, at most.
@@ -142,7 +142,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept."""
-    return one_row_per_key(docs, find_copies(docs).filter("kept").select("doc_id", "text_key"))
+    return kept_rows(docs, find_copies(docs))
 
 
 def document_copies(spark: SparkSession, base: str) -> DataFrame:

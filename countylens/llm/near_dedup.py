@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countylens.llm.common import one_row_per_key, table, texts_as_bytes, with_text_key
+from countylens.llm.common import kept_rows, table, texts_as_bytes, with_text_key
 from countylens.llm.components import component_roots
 from countylens.session import checkpointed
 
@@ -208,9 +208,8 @@ def drop_near_copies(docs: DataFrame, distance: int = 4, words_per_shingle: int
 
     The row with the smallest id stays; a row without any group stays too.
     """
-    groups = group_near_copies(docs, distance, words_per_shingle)
-    kept = groups.filter("component_id IS NULL OR doc_id = component_id").select("doc_id", "text_key")
-    return one_row_per_key(docs, kept)
+    stays = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
+    return kept_rows(docs, group_near_copies(docs, distance, words_per_shingle).withColumn("kept", stays))
 
 
 def near_copy_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -26,7 +26,7 @@ from countylens.session import checkpointed
 #: Labelled documents the classifier is fitted on, at most.
 FIT_DOCS = 20_000
 #: Words whose evidence a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Characters of the longest beginning of a word that is a piece of evidence.
 LONGEST_BEGINNING = 9
 #: Log odds from which a sequence counts as evidence.
