@@ -26,7 +26,9 @@ from countylens.session import checkpointed
 #: Labelled documents the classifier is fitted on, at most.
 FIT_DOCS = 20_000
 #: Words whose evidence a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
+#: Words and counts of sequences that a task holds while it learns.
+HELD_WORDS, HELD_SEQUENCES = 10_000, 300_000
 #: Characters of the longest beginning of a word that is a piece of evidence.
 LONGEST_BEGINNING = 9
 #: Log odds from which a sequence counts as evidence.
@@ -174,18 +176,28 @@ def _sequence_counts(sample: DataFrame, costs: list) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, frozenset] = {}
         seen = (Counter(), Counter())
+
+        def counted() -> pa.RecordBatch:
+            every = list(seen[0].keys() | seen[1].keys())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(every, pa.string()), *[pa.array([n[s] for s in every], pa.int64()) for n in seen]],
+                ["sequence", "other", "toxic"])
+
         for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
                 found: set[str] = set()
-                for word in plain_words(text or ""):
+                for word in plain_words(text.as_py() or ""):
                     if word not in known:
+                        if len(known) >= HELD_WORDS:
+                            known.clear()
                         known[word] = frozenset(s for w in spellings(word, costs) for s in sequences(w))
                     found |= known[word]
                 seen[toxic].update(found)
-        every = list(seen[0].keys() | seen[1].keys())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(every, pa.string()), *[pa.array([n[s] for s in every], pa.int64()) for n in seen]],
-            ["sequence", "other", "toxic"])
+                if len(seen[0]) + len(seen[1]) > HELD_SEQUENCES:
+                    yield counted()
+                    for n in seen:
+                        n.clear()
+        yield counted()
 
     counted = sample.select("text", "toxic").mapInArrow(count, "sequence string, other long, toxic long")
     return counted.groupBy("sequence").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
@@ -234,7 +246,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 
     def signals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([model.signals(t) for t in batch.column("text").to_pylist()]).reshape(-1, len(SIGNALS))
+            found = np.array([model.signals(t.as_py()) for t in batch.column("text")]).reshape(-1, len(SIGNALS))
             yield pa.RecordBatch.from_arrays([*map(pa.array, found.T), batch.column("toxic")], [*SIGNALS, "toxic"])
 
     rest = sample.filter("NOT teaches").select("text", F.col("toxic").cast("double").alias("toxic"))
