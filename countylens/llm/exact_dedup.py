@@ -132,7 +132,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
         "sha", "last", F.when(F.col("texts") == 1, F.col("n"))
         .otherwise(F.raise_error(F.lit("different texts share a SHA-256 digest")).cast("long")).alias("n"))
 
-    return digests.join(groups, "sha", "left").select(
+    return digests.join(broadcast_if_small(checkpointed(groups), most_rows=500_000), "sha", "left").select(
         "doc_id", "text_key",
         F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("last.doc_id")).alias("keep_id"),
         F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
