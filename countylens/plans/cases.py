@@ -152,13 +152,12 @@ def state_totals(current: DataFrame) -> DataFrame:
 def snapshot_at(reports: DataFrame, at: dt.date | str | None = None) -> DataFrame:
     """Current county rows on date ``at`` (default: the largest date present).
 
-    The default date is a one-row aggregate joined on ``date``; the plan
-    stays lazy and nothing is collected.
+    The default date is a scalar subquery, so only that day's reports are
+    read, and nothing is collected.
     """
     if at is None:
-        latest = reports.agg(F.max("date").alias("date"))
-        current = current_with_place(reports, counties_only=True)
-        rows = current.join(F.broadcast(latest), "date")
+        latest = reports.agg(F.max("date"))
+        rows = current_with_place(reports.filter(F.col("date") == latest.scalar()), counties_only=True)
     else:
         day = dt.date.fromisoformat(at) if isinstance(at, str) else at
         rows = current_with_place(reports, counties_only=True, start=day, end=day + dt.timedelta(days=1))

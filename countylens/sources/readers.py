@@ -17,8 +17,11 @@ from countylens.sources import schemas
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Comma-separated text with a header; types come from ``schema`` or are inferred."""
-    reader = spark.read.option("header", True)
+    """Comma-separated text with a header; types come from ``schema`` or are inferred.
+
+    A header that names other columns, or the same in another order, is an error.
+    """
+    reader = spark.read.option("header", True).option("enforceSchema", False)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -31,6 +34,7 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None, t
     """
     reader = (
         spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("sep", "\t")
         .option("ignoreLeadingWhiteSpace", trim)
         .option("ignoreTrailingWhiteSpace", trim)

@@ -22,13 +22,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from countylens.functions import lag_days, month_start, utc_date
 from countylens.plans.cases import CURRENT_COLUMNS, _new_counts, merge_reports, state_totals
 from countylens.session import fresh_dir
 from countylens.sources.schemas import CASE_REPORTS
-from countylens.streaming.tables import PartitionedTable, is_directory
+from countylens.streaming.tables import PartitionedTable, is_directory, read_rows
 
+CURRENT_SCHEMA = StructType([CASE_REPORTS[c] for c in CURRENT_COLUMNS])
 TOO_LATE_MICROS = 336 * 3600 * 1_000_000
 
 
@@ -60,7 +62,7 @@ def read_report_stream(spark: SparkSession, source: str, files_per_batch: int |
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where one streaming job keeps its checkpoint, tables and staging."""
+    """Where one streaming job keeps its checkpoint and tables."""
 
     root: str
 
@@ -68,10 +70,6 @@ class StreamPaths:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
-    @property
-    def staging(self) -> str:
-        return f"{self.root}/staging"
-
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -94,10 +92,10 @@ def _combine_current(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
     return merged.withColumn("month", month_start("date"))
 
 
-def upsert_current(spark: SparkSession, batch: DataFrame, table: PartitionedTable, staging: str) -> list:
+def upsert_current(spark: SparkSession, batch: DataFrame, table: PartitionedTable) -> list:
     """Merge one batch of reports into the current table; returns touched months."""
     months = [r[0] for r in batch.select(month_start("date")).distinct().collect()]
-    return table.merge(_current_batch(batch), _combine_current, staging, values=months)
+    return table.merge(_current_batch(batch), _combine_current, values=months)
 
 
 def run_case_upsert(spark: SparkSession, stream: DataFrame, paths: StreamPaths, once: bool = True):
@@ -106,7 +104,7 @@ def run_case_upsert(spark: SparkSession, stream: DataFrame, paths: StreamPaths,
 
     def each(batch: DataFrame, _batch_id: int) -> None:
         batch = batch.persist()
-        upsert_current(spark, batch, table, paths.staging)
+        upsert_current(spark, batch, table)
         batch.unpersist()
 
     return _run(stream.writeStream.foreachBatch(each), paths.checkpoint, once)
@@ -119,10 +117,10 @@ def run_state_totals(spark: SparkSession, stream: DataFrame, paths: StreamPaths,
 
     def each(batch: DataFrame, _batch_id: int) -> None:
         batch = batch.persist()
-        months = upsert_current(spark, batch, current, paths.staging)
+        months = upsert_current(spark, batch, current)
         if months:
             fresh = state_totals(current.read(months).select(*CURRENT_COLUMNS)).withColumn("month", month_start("date"))
-            totals.replace_partitions(fresh, paths.staging)
+            totals.replace_partitions(fresh)
         batch.unpersist()
 
     return _run(stream.writeStream.foreachBatch(each), paths.checkpoint, once)
@@ -147,8 +145,8 @@ def run_timely_current(spark: SparkSession, stream: DataFrame, paths: StreamPath
         batch = batch.filter(F.col("fips").isNotNull()).persist()
         late = too_late()
         count = batch.agg(F.count_if(late).cast("long").alias("ignored_rows")).withColumn("batch_id", F.lit(batch_id))
-        ignored.replace_partitions(count, paths.staging)
-        upsert_current(spark, batch.filter(~late), current, paths.staging)
+        ignored.replace_partitions(count)
+        upsert_current(spark, batch.filter(~late), current)
         batch.unpersist()
 
     return _run(stream.writeStream.foreachBatch(each), paths.checkpoint, once)
@@ -184,9 +182,9 @@ def run_late_counts(spark: SparkSession, stream: DataFrame, paths: StreamPaths,
     def each(batch: DataFrame, _batch_id: int) -> None:
         rows = batch.select(*CURRENT_COLUMNS).distinct().withColumn("published", utc_date("reported_at"))
         rows = rows.withColumn("published_month", month_start("published")).persist()
-        months = seen.merge(rows, _union_distinct, paths.staging)
+        months = seen.merge(rows, _union_distinct)
         if months:
-            counts.replace_partitions(_late_counts(seen.read(months).drop("published_month")), paths.staging)
+            counts.replace_partitions(_late_counts(seen.read(months).drop("published_month")))
         rows.unpersist()
 
     return _run(stream.writeStream.foreachBatch(each), paths.checkpoint, once)
@@ -227,10 +225,10 @@ def run_first_case_alerts(spark: SparkSession, stream: DataFrame, paths: StreamP
         batch = batch.withColumn("first_batch", F.lit(batch_id).cast("long")).withColumn(
             "bucket", F.pmod(F.col("fips"), F.lit(buckets))
         ).persist()
-        touched = table.merge(batch, _combine_first, paths.staging)
+        touched = table.merge(batch, _combine_first)
         if touched:
             fresh = table.read(touched).filter(F.col("first_batch") == batch_id).select(*FIRST_CASE_COLUMNS, "first_batch")
-            alerts.replace_partitions(fresh, paths.staging)
+            alerts.replace_partitions(fresh)
         batch.unpersist()
 
     return _run(first_case_groups(stream).writeStream.outputMode("update").foreachBatch(each), paths.checkpoint, once)
@@ -244,14 +242,15 @@ def stream_case_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Current case table maintained from the report stream."""
     paths = StreamPaths(fresh_dir(spark, "stream_case_upsert"))
     run_case_upsert(spark, read_report_stream(spark, base), paths)
-    return spark.read.parquet(paths.table("current")).select(*CURRENT_COLUMNS)
+    return read_rows(spark, paths.table("current"), CURRENT_SCHEMA)
 
 
 def stream_state_daily_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per-state daily totals maintained from the report stream."""
     paths = StreamPaths(fresh_dir(spark, "stream_state_daily_totals"))
     run_state_totals(spark, read_report_stream(spark, base), paths)
-    return spark.read.parquet(paths.table("state_totals")).select("state", "date", "cases", "deaths", "n_places")
+    return read_rows(spark, paths.table("state_totals"),
+                     "state string, date date, cases long, deaths long, n_places long")
 
 
 def stream_daily_new_cases(spark: SparkSession, base: str) -> DataFrame:
@@ -262,7 +261,7 @@ def stream_daily_new_cases(spark: SparkSession, base: str) -> DataFrame:
     """
     paths = StreamPaths(fresh_dir(spark, "stream_daily_new_cases"))
     run_timely_current(spark, read_report_stream(spark, base), paths)
-    current = spark.read.parquet(paths.table("current")).select(*CURRENT_COLUMNS)
+    current = read_rows(spark, paths.table("current"), CURRENT_SCHEMA)
     return _new_counts(current, ["fips"]).select("fips", "date", "cases", "new_cases")
 
 
@@ -270,11 +269,13 @@ def stream_late_report_counts(spark: SparkSession, base: str) -> DataFrame:
     """Late-report counts per state and publication day from the stream."""
     paths = StreamPaths(fresh_dir(spark, "stream_late_report_counts"))
     run_late_counts(spark, read_report_stream(spark, base), paths)
-    return spark.read.parquet(paths.table("late_counts")).select("state", "published", "n_rows", "n_late", "max_lag_days")
+    return read_rows(spark, paths.table("late_counts"),
+                     "state string, published date, n_rows long, n_late long, max_lag_days int")
 
 
 def stream_first_case_alerts(spark: SparkSession, base: str) -> DataFrame:
     """First case date per county from the stream."""
     paths = StreamPaths(fresh_dir(spark, "stream_first_case_alerts"))
     run_first_case_alerts(spark, read_report_stream(spark, base), paths)
-    return spark.read.parquet(paths.table("first_cases")).select("fips", "state", "county", "first_date", "first_reported_at")
+    return read_rows(spark, paths.table("first_cases"),
+                     "fips long, state string, county string, first_date date, first_reported_at timestamp")

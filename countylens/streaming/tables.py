@@ -1,14 +1,16 @@
 """Partitioned parquet tables that micro-batches merge into.
 
-A merge rewrites only the partitions a batch touches: the merged rows of
-those partitions are first written to a staging folder (so the table is
-never read and overwritten by the same job), then swapped in with dynamic
-partition overwrite.  Merges are deterministic functions of (existing rows,
-batch), so replaying a batch after a restart leaves the table unchanged.
+A merge rewrites only the partitions a batch touches, and writes them to a new
+version folder.  A small manifest names the version in which each partition
+lives; it is written beside the old one and then renamed into place.  A job
+that stops at any moment leaves the old manifest and with it the old rows, so
+the batch can be merged again.  Merges are deterministic functions of
+(existing rows, batch), so replaying a batch leaves the table unchanged.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -33,50 +35,74 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created in the same run."""
+def _names(spark: SparkSession, path: str) -> list[str]:
     p, fs = _fs_path(spark, path)
-    fs.delete(p, True)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
 class PartitionedTable:
-    """A parquet table at ``path`` partitioned by one column."""
+    """A parquet table at ``path`` partitioned by one column.
 
-    def __init__(self, spark: SparkSession, path: str, partition_col: str, schema: StructType | None = None):
+    Rows lie in ``<path>/version=<id>/<column>=<value>``; only folders that
+    the newest manifest names belong to the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_col: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_col = partition_col
-        self.schema = schema
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/_SUCCESS") or (
-            is_directory(self.spark, self.path) and self._has_data()
-        )
-
-    def _has_data(self) -> bool:
-        p, fs = _fs_path(self.spark, self.path)
-        return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+        self._own: set[str] = set()
+
+    def _manifests(self) -> list[int]:
+        return sorted(int(n) for n in _names(self.spark, f"{self.path}/_manifests") if n.isdigit())
+
+    def manifest(self) -> dict[str, str]:
+        """The version of each partition folder."""
+        numbers = self._manifests()
+        if not numbers:
+            return {}
+        p, fs = _fs_path(self.spark, f"{self.path}/_manifests/{numbers[-1]}")
+        stream = fs.open(p)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _switch(self, manifest: dict[str, str]) -> None:
+        number = (self._manifests() or [0])[-1] + 1
+        draft, fs = _fs_path(self.spark, f"{self.path}/_manifests/draft-{uuid.uuid4().hex}")
+        stream = fs.create(draft)
+        stream.write(bytearray(json.dumps(manifest).encode()))
+        stream.close()
+        if not fs.rename(draft, _fs_path(self.spark, f"{self.path}/_manifests/{number}")[0]):
+            raise RuntimeError(f"{self.path} was changed by another job")
 
     def read(self, values: list | None = None) -> DataFrame | None:
-        if not self.exists():
+        """The table's rows, or those of some partitions; None before any was written."""
+        folders = [f"{self.path}/version={version}/{name}" for name, version in self.manifest().items()]
+        if not folders:
             return None
-        df = self.spark.read.parquet(self.path)
-        if values is not None:
-            df = df.filter(F.col(self.partition_col).isin(*values))
-        return df
-
-    def replace_partitions(self, df: DataFrame, staging_root: str) -> None:
+        df = self.spark.read.option("basePath", self.path).parquet(*folders).drop("version")
+        return df if values is None else df.filter(F.col(self.partition_col).isin(*values))
+
+    def write_version(self, df: DataFrame) -> dict[str, str]:
+        """Write ``df`` beside the table; returns the partition folders it filled."""
+        version = f"v{uuid.uuid4().hex}"
+        folder = f"{self.path}/version={version}"
+        df.repartition(self.partition_col).write.partitionBy(self.partition_col).parquet(folder)
+        self._own.add(version)
+        return {name: version for name in _names(self.spark, folder) if name.startswith(f"{self.partition_col}=")}
+
+    def replace_partitions(self, df: DataFrame) -> None:
         """Make ``df`` the full content of the partitions it holds."""
-        stage = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-        df.write.mode("overwrite").partitionBy(self.partition_col).parquet(stage)
-        # The declared schema lets an empty batch (a folder without data
-        # files) read as no rows, which then replaces no partition.
-        staged = self.spark.read.schema(df.schema).parquet(stage)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_col).parquet(self.path))
-        remove_own_folder(self.spark, stage)
-
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame], staging_root: str,
+        fresh, before = self.write_version(df), self.manifest()
+        self._switch(before | fresh)
+        for name in fresh.keys() & before.keys():
+            if before[name] in self._own:  # written by this run and no longer part of the table
+                p, fs = _fs_path(self.spark, f"{self.path}/version={before[name]}/{name}")
+                fs.delete(p, True)
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame],
               values: list | None = None) -> list:
         """Merge a batch (which carries the partition column) into the table.
 
@@ -87,25 +113,13 @@ class PartitionedTable:
         """
         if values is None:
             values = [r[0] for r in batch.select(self.partition_col).distinct().collect()]
-        if not values:
-            return values
-        existing = self.read(values)
-        merged = combine(existing, batch)
-        if existing is None:
-            # Nothing to read back from: write the first content directly.
-            merged.write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path)
-        else:
-            self.replace_partitions(merged, staging_root)
+        if values:
+            self.replace_partitions(combine(self.read(values), batch))
         return values
 
 
-def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Combine rule: batch rows replace existing rows with the same key."""
-
-    def combine(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if existing is None:
-            return batch
-        kept = existing.join(batch.select(*keys), keys, "left_anti")
-        return kept.unionByName(batch.select(*existing.columns))
-
-    return combine
+def read_rows(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The columns of ``schema`` of a partitioned table; no rows before any was written."""
+    empty = spark.createDataFrame([], schema)
+    found = PartitionedTable(spark, path, "").read()
+    return empty if found is None else found.select(*empty.columns)

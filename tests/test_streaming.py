@@ -14,7 +14,7 @@ from countylens.sources.readers import Tables
 from countylens.sources.schemas import LABOR_OBSERVATIONS
 from countylens.streaming import cases as sc
 from countylens.streaming.labor import TYPED_COLUMNS, run_observation_ingest
-from countylens.streaming.tables import is_directory
+from countylens.streaming.tables import PartitionedTable, is_directory, read_rows
 from tests.compare import same_rows
 
 
@@ -49,7 +49,7 @@ def _restarted(spark, run, feeds, name):
 def test_upsert_equals_current_table(spark, feeds):
     reports = feeds[0]
     paths = _restarted(spark, sc.run_case_upsert, feeds, "upsert")
-    got = spark.read.parquet(paths.table("current")).select(*CURRENT_COLUMNS).collect()
+    got = PartitionedTable(spark, paths.table("current"), "").read().select(*CURRENT_COLUMNS).collect()
     ok, why = same_rows(got, current_reports(reports).collect())
     assert ok, why
 
@@ -57,7 +57,7 @@ def test_upsert_equals_current_table(spark, feeds):
 def test_state_totals_follow_revisions(spark, feeds):
     reports = feeds[0]
     paths = _restarted(spark, sc.run_state_totals, feeds, "totals")
-    got = spark.read.parquet(paths.table("state_totals")).select("state", "date", "cases", "deaths", "n_places").collect()
+    got = PartitionedTable(spark, paths.table("state_totals"), "").read().select("state", "date", "cases", "deaths", "n_places").collect()
     ok, why = same_rows(got, state_totals(current_reports(reports)).collect())
     assert ok, why
 
@@ -65,21 +65,21 @@ def test_state_totals_follow_revisions(spark, feeds):
 def test_timely_new_cases_ignore_late_rows(spark, feeds):
     reports = feeds[0]
     paths = _restarted(spark, sc.run_timely_current, feeds, "timely")
-    current = spark.read.parquet(paths.table("current")).select(*CURRENT_COLUMNS)
+    current = PartitionedTable(spark, paths.table("current"), "").read().select(*CURRENT_COLUMNS)
     got = _new_counts(current, ["fips"]).select("fips", "date", "cases", "new_cases")
     timely = reports.filter(F.col("fips").isNotNull() & ~sc.too_late())
     expected = new_cases_per_county(timely).select("fips", "date", "cases", "new_cases")
     ok, why = same_rows(got.collect(), expected.collect())
     assert ok, why
-    ignored = spark.read.parquet(paths.table("ignored")).agg(F.sum("ignored_rows")).first()[0]
+    ignored = PartitionedTable(spark, paths.table("ignored"), "").read().agg(F.sum("ignored_rows")).first()[0]
     late = reports.filter(F.col("fips").isNotNull() & sc.too_late()).count()
-    assert ignored >= late
+    assert ignored == late
 
 
 def test_late_counts_and_first_cases(spark, feeds):
     reports = feeds[0]
     paths = _restarted(spark, sc.run_late_counts, feeds, "late")
-    got = spark.read.parquet(paths.table("late_counts")).select("state", "published", "n_rows", "n_late", "max_lag_days")
+    got = PartitionedTable(spark, paths.table("late_counts"), "").read().select("state", "published", "n_rows", "n_late", "max_lag_days")
     rows = reports.select(*CURRENT_COLUMNS).distinct().withColumn("lag", sc.lag_days("reported_at", "date"))
     expected = rows.groupBy("state", sc.utc_date("reported_at").alias("published")).agg(
         F.count("*").cast("long"), F.count_if(F.col("lag") > 1).cast("long"), F.max("lag").cast("int"))
@@ -87,12 +87,12 @@ def test_late_counts_and_first_cases(spark, feeds):
     assert ok, why
 
     paths = _restarted(spark, sc.run_first_case_alerts, feeds, "first")
-    got = spark.read.parquet(paths.table("first_cases")).select("fips", "first_date", "first_reported_at").collect()
+    got = PartitionedTable(spark, paths.table("first_cases"), "").read().select("fips", "first_date", "first_reported_at").collect()
     hits = reports.filter(F.col("fips").isNotNull() & (F.col("cases") >= 1))
     first = hits.groupBy("fips").agg(F.min(F.struct("date", "reported_at")).alias("f")).select("fips", "f.date", "f.reported_at")
     ok, why = same_rows(got, first.collect())
     assert ok, why
-    alerts = spark.read.parquet(paths.table("alerts"))
+    alerts = PartitionedTable(spark, paths.table("alerts"), "").read()
     assert alerts.count() == alerts.select("fips").distinct().count() == len(got)
 
 
@@ -118,4 +118,25 @@ def test_table_stream_reads_single_file_tables(spark, sf0001):
     assert not is_directory(spark, f"{sf0001}/case_reports.parquet")
     paths = sc.StreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     sc.run_case_upsert(spark, sc.read_report_stream(spark, sf0001), paths)
-    assert spark.read.parquet(paths.table("current")).count() == current_reports(Tables(spark, sf0001).case_reports).count()
+    assert PartitionedTable(spark, paths.table("current"), "").read().count() == current_reports(Tables(spark, sf0001).case_reports).count()
+
+
+def test_merge_that_stops_before_the_switch_loses_nothing(spark, feeds):
+    reports, root, first, second = feeds
+    table = PartitionedTable(spark, f"{root}/stopped", "month")
+    sc.upsert_current(spark, first, table)
+    before = table.read().count()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(PartitionedTable, "_switch", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sc.upsert_current(spark, second, table)
+    again = PartitionedTable(spark, table.path, "month")
+    assert again.read().count() == before
+    sc.upsert_current(spark, second, again)
+    ok, why = same_rows(again.read().select(*CURRENT_COLUMNS).collect(), current_reports(reports).collect())
+    assert ok, why
+
+
+def test_table_without_rows_reads_as_declared(spark, feeds):
+    found = read_rows(spark, f"{feeds[1]}/never-written", sc.CURRENT_SCHEMA)
+    assert found.columns == CURRENT_COLUMNS and found.count() == 0
