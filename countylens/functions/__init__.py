@@ -8,7 +8,7 @@ from countylens.functions.calendar import lag_days, month_start, utc_date, week_
 from countylens.functions.colors import color_scale
 from countylens.functions.labels import band_label, class_weight, threshold_label
 from countylens.functions.numbers import digits_to_long, parse_decimal, period_change
-from countylens.functions.text import fold_case, geo_place_key, place_key, region_code, strip_ws
+from countylens.functions.text import fold_case, place_key, region_code, strip_ws
 
 __all__ = [
     "band_label",
@@ -16,7 +16,6 @@ __all__ = [
     "color_scale",
     "digits_to_long",
     "fold_case",
-    "geo_place_key",
     "lag_days",
     "month_start",
     "parse_decimal",

@@ -56,18 +56,6 @@ def place_key(
     return F.when(name_c.isNull() | abbr_c.isNull(), F.lit(None).cast("string")).when(bare, without_word).otherwise(with_word)
 
 
-def geo_place_key(
-    county: ColumnOrName,
-    state_abbr: ColumnOrName,
-    suffix: str = "County",
-    overrides: Mapping[str, str] | None = None,
-    bare_endings: Sequence[str] = (" Borough", " Census Area", " Parish"),
-) -> Column:
-    """The same place key built from geocode rows, whose county names may
-    already carry their suffix."""
-    return place_key(county, state_abbr, suffix=suffix, overrides=overrides, bare_endings=bare_endings)
-
-
 def region_code(state: ColumnOrName, county: ColumnOrName) -> Column:
     """Five-digit region code text: state as two digits, county as three.
 

@@ -33,9 +33,12 @@ def _prepared(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.select("*", *[F.col(f).cast("double").alias(_safe(f)) for f in features])
 
 
-def _fit(df: DataFrame, features: Sequence[str], stages: list) -> PipelineModel:
+def _fit(df: DataFrame, features: Sequence[str], stages: list) -> PipelineModel | None:
+    """A fitted pipeline; None if no row has all features."""
     prepared = _prepared(df, features).persist()
     try:
+        if prepared.dropna(subset=[_safe(f) for f in features]).isEmpty():
+            return None
         return Pipeline(stages=[assembler(features), *stages]).fit(prepared)
     finally:
         prepared.unpersist()
@@ -49,7 +52,7 @@ def fit_boosted_trees(
     seed: int = 42,
     max_iter: int = 20,
     max_depth: int = 5,
-) -> PipelineModel:
+) -> PipelineModel | None:
     """Weighted binary gradient-boosted trees (labels 0 and 1)."""
     gbt = GBTClassifier(featuresCol="features", labelCol=label, maxIter=max_iter, maxDepth=max_depth, seed=seed)
     if weight:
@@ -65,7 +68,7 @@ def fit_random_forest(
     seed: int = 42,
     num_trees: int = 20,
     max_depth: int = 5,
-) -> PipelineModel:
+) -> PipelineModel | None:
     """Random forest for two or more classes."""
     rf = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=num_trees, maxDepth=max_depth, seed=seed)
     if weight:
@@ -73,15 +76,17 @@ def fit_random_forest(
     return _fit(df, features, [rf])
 
 
-def predict(model: PipelineModel, df: DataFrame, features: Sequence[str], name: str = "prediction") -> DataFrame:
-    """Append the predicted class (int) to each row the model can score."""
+def predict(model: PipelineModel | None, df: DataFrame, features: Sequence[str], name: str = "prediction") -> DataFrame:
+    """Append the predicted class (int) to each row the model can score: none without a model."""
+    if model is None:
+        return df.filter(F.lit(False)).withColumn(name, F.lit(None).cast("int"))
     out = model.transform(_prepared(df, features))
     return out.select(*df.columns, F.col("prediction").cast("int").alias(name))
 
 
-def feature_importances(spark: SparkSession, model: PipelineModel, features: Sequence[str]) -> DataFrame:
-    """``feature, importance`` of a fitted tree ensemble, named by input order."""
-    values = model.stages[-1].featureImportances.toArray().tolist()
+def feature_importances(spark: SparkSession, model: PipelineModel | None, features: Sequence[str]) -> DataFrame:
+    """``feature, importance`` of a fitted tree ensemble, named by input order; no rows without a model."""
+    values = model.stages[-1].featureImportances.toArray().tolist() if model else []
     rows = [(f, float(v)) for f, v in zip(features, values)]
     schema = StructType([StructField("feature", StringType(), False), StructField("importance", DoubleType(), False)])
     return spark.createDataFrame(rows, schema)
@@ -95,7 +100,7 @@ def fit_clusters(
     seed: int = 42,
     max_iter: int = 20,
     tol: float = 1e-4,
-) -> PipelineModel:
+) -> PipelineModel | None:
     """k-means (Euclidean) on raw features, or on features divided by their
     sample standard deviation with ``standardize=True`` (not centred)."""
     stages = []
@@ -107,8 +112,10 @@ def fit_clusters(
     return _fit(df, features, stages)
 
 
-def assign_clusters(model: PipelineModel, df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Append the id of the nearest centre as ``cluster`` (int)."""
+def assign_clusters(model: PipelineModel | None, df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Append the id of the nearest centre as ``cluster`` (int); no rows without a model."""
+    if model is None:
+        return df.filter(F.lit(False)).withColumn("cluster", F.lit(None).cast("int"))
     out = model.transform(_prepared(df, features))
     return out.select(*df.columns, F.col("cluster").cast(IntegerType()).alias("cluster"))
 
