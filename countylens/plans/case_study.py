@@ -18,6 +18,7 @@ from countylens.operators.models import assign_clusters, fit_clusters, least_squ
 from countylens.operators.plotdata import cluster_scatter
 from countylens.plans.cases import month_snapshot
 from countylens.plans.places import clean_counties
+from countylens.session import checkpointed
 from countylens.sources.readers import Tables
 
 CLUSTER_FEATURES = ("interquartile_income_range", "share_p25_p75")
@@ -39,7 +40,7 @@ def cluster_input(counties: DataFrame, reports: DataFrame, month: str = "2020-10
 
 def clustered(rows: DataFrame, k: int = 2, standardize: bool = False) -> DataFrame:
     """k-means (seed 42, 20 iterations, tolerance 1e-4) on the two features."""
-    rows = rows.persist()
+    rows = checkpointed(rows)
     model = fit_clusters(rows, CLUSTER_FEATURES, k=k, standardize=standardize, seed=42)
     return assign_clusters(model, rows, CLUSTER_FEATURES)
 
@@ -52,7 +53,7 @@ def recall_by_class(assigned: DataFrame) -> DataFrame:
 
 def cluster_count_agreement(rows: DataFrame, ks: tuple[int, ...] = (2, 3, 4, 5), step: int = 3000) -> DataFrame:
     """Agreement of k clusters with k case bands cut every ``step`` cases."""
-    rows = rows.persist()
+    rows = checkpointed(rows)
     parts = []
     for k in ks:
         band = F.least(F.greatest(F.floor(F.col("cases") / step), F.lit(0)), F.lit(k - 1)).cast("int")

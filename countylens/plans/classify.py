@@ -16,6 +16,7 @@ from countylens.operators.plotdata import clip_viewport, indicator_map, predicti
 from countylens.operators.positions import with_global_position
 from countylens.operators.ranking import rank_within
 from countylens.plans.shocks import shock_from_tables
+from countylens.session import checkpointed
 from countylens.sources.readers import Tables
 
 FEATURES = ("absolute_upward_mobility", "interquartile_income_range", "child_income_p25", "median_parent_income")
@@ -51,7 +52,7 @@ def fit_shock_classifier(rows: DataFrame, features: Sequence[str] = FEATURES):
 
 def classify(shocks: DataFrame) -> tuple[DataFrame, object]:
     """Predictions on the training rows and the fitted model."""
-    rows = labelled_rows(shocks).select("county_fips", "change", "label", "weight", *FEATURES).persist()
+    rows = checkpointed(labelled_rows(shocks).select("county_fips", "change", "label", "weight", *FEATURES))
     model = fit_shock_classifier(rows)
     return predict(model, rows, FEATURES), model
 
@@ -81,7 +82,8 @@ def importances(spark: SparkSession, model, features: Sequence[str] = FEATURES)
 def holdout_split(rows: DataFrame, share: float = 0.2, key: str = "county_fips") -> DataFrame:
     """Add ``split``: the ``round(share * n)`` rows with the smallest key hash
     form the test split.  Membership depends only on the key (hash seed is
-    fixed), never on row order or partitioning."""
+    fixed), never on row order or partitioning; for a given set of keys the
+    split is always the same."""
     hashed = rows.withColumn("_h", F.xxhash64(F.col(key)))
     out = with_global_position(hashed, ["_h", key], "_pos", total="_n")
     cut = F.floor(F.col("_n") * F.lit(share) + F.lit(0.5))
@@ -90,7 +92,7 @@ def holdout_split(rows: DataFrame, share: float = 0.2, key: str = "county_fips")
 
 def holdout_accuracy(shocks: DataFrame, share: float = 0.2) -> DataFrame:
     """Fit on the train split only; ``split, n, correct, accuracy`` for both."""
-    rows = holdout_split(labelled_rows(shocks).select("county_fips", "label", "weight", *FEATURES), share).persist()
+    rows = checkpointed(holdout_split(labelled_rows(shocks).select("county_fips", "label", "weight", *FEATURES), share))
     model = fit_shock_classifier(rows.filter(F.col("split") == "train"))
     scored = predict(model, rows, FEATURES)
     agg = scored.agg(*[
@@ -111,13 +113,14 @@ def holdout_accuracy(shocks: DataFrame, share: float = 0.2) -> DataFrame:
 
 def band_classification(shocks: DataFrame, scheme: str = "three") -> DataFrame:
     """Random forest (20 trees, depth 5, seed 42) on a class scheme, scored on its training rows."""
-    rows = banded_rows(shocks, scheme).select("county_fips", "change", "label", *FEATURES).persist()
+    rows = checkpointed(banded_rows(shocks, scheme).select("county_fips", "change", "label", *FEATURES))
     model = fit_random_forest(rows, FEATURES, "label", seed=42, num_trees=20, max_depth=5)
     return predict(model, rows, FEATURES)
 
 
 def scheme_comparison(shocks: DataFrame) -> DataFrame:
     """Training accuracy of the forest under the two-, three- and four-class schemes."""
+    shocks = checkpointed(shocks.select("county_fips", "change", *FEATURES))
     parts = []
     for scheme, (cuts, _closed) in SCHEMES.items():
         scored = band_classification(shocks, scheme)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from countylens.plans.classify import classify, importances, mobility_points, prediction_points, training_report
 from countylens.plans.shocks import change_correlations, shock_from_tables, summary_counts
+from countylens.session import checkpointed
 from countylens.sources.readers import Tables
 from countylens.sources.writers import write_table
 
@@ -26,9 +27,9 @@ def _long(df: DataFrame, section: str, items: list[str]) -> DataFrame:
 def run_study(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Run the whole study and return its report."""
     t = Tables(spark, base)
-    shocks = shock_from_tables(t).persist()
+    shocks = checkpointed(shock_from_tables(t))
     preds, model = classify(shocks)
-    preds = preds.persist()
+    preds = checkpointed(preds)
     counts = _long(summary_counts(shocks), "change_table", ["n_rows", "n_null_change", "n_complete", "n_above"])
     corrs = change_correlations(shocks).select(F.lit("change_correlation").alias("section"),
                                                F.col("feature").alias("item"), F.col("r").alias("value"))

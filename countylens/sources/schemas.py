@@ -108,6 +108,8 @@ SPRAWL_INDICES = _schema(
     ("population_2010", LongType()),
 )
 
+COUNTY_POPULATION = _schema(("county_fips", LongType()), ("year", IntegerType()), ("population", LongType()))
+
 TABLES = {
     "state_codes": STATE_CODES,
     "county_outcomes": COUNTY_OUTCOMES,
@@ -118,4 +120,5 @@ TABLES = {
     "case_reports": CASE_REPORTS,
     "mask_survey": MASK_SURVEY,
     "sprawl_indices": SPRAWL_INDICES,
+    "county_population": COUNTY_POPULATION,
 }

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("state_codes", "county_outcomes", "geocodes", "labor_areas", "labor_series",
-          "labor_observations", "case_reports", "mask_survey", "sprawl_indices")
+          "labor_observations", "case_reports", "mask_survey", "sprawl_indices", "county_population")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
