@@ -27,7 +27,7 @@ from countylens.operators.quantiles import grouped_quantiles
 from countylens.operators.ranking import top_k_per_group
 from countylens.operators.winners import winner_per_key
 from countylens.sources.readers import Tables
-from countylens.sources.writers import write_by_month
+from countylens.sources.writers import stored, with_month
 
 PLACE = ["_place_fips", "_place_state"]
 CURRENT_COLUMNS = ["fips", "state", "county", "date", "cases", "deaths", "reported_at"]
@@ -90,11 +90,6 @@ def current_reports(reports: DataFrame) -> DataFrame:
     return current_with_place(reports).select(*CURRENT_COLUMNS)
 
 
-def write_current_table(current: DataFrame, path: str) -> None:
-    """Write the current table partitioned by month of date."""
-    write_by_month(current, path)
-
-
 def _new_counts(current_placed: DataFrame, by: list[str] = PLACE) -> DataFrame:
     """Per place: differences to the place's latest earlier date."""
     w = Window.partitionBy(*by).orderBy("date")
@@ -244,9 +239,10 @@ def reporting_counties(reports: DataFrame, rsd: float = 0.01) -> DataFrame:
 # Jobs: (spark, base) -> DataFrame
 
 
-def case_reports_current(spark: SparkSession, base: str) -> DataFrame:
-    """Current table of case reports: one row per place and date."""
-    return current_reports(Tables(spark, base).case_reports)
+def case_reports_current(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Current table of case reports: one row per place and date; ``out`` keeps it by month."""
+    current = current_reports(Tables(spark, base).case_reports)
+    return stored(with_month(current), out, ("month",)).select(*CURRENT_COLUMNS)
 
 
 def daily_new_cases(spark: SparkSession, base: str) -> DataFrame:

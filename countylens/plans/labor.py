@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from countylens.functions import parse_decimal, period_change, strip_ws
 from countylens.operators.periods import pair_periods
 from countylens.operators.quantiles import grouped_quantiles
+from countylens.sources.loaders import clean_table, parse_observations
 from countylens.sources.loaders import load_labor_observations as _load_observations
-from countylens.sources.loaders import parse_observations
 from countylens.sources.readers import Tables
-from countylens.sources.writers import write_by_year
+from countylens.sources.writers import stored
 
 MEASURES = {3: "rate", 4: "unemployed", 5: "employed", 6: "labor_force"}
 MONTHLY = "^M(0[1-9]|1[0-2])$"
@@ -99,11 +99,6 @@ def unemployment_panel(areas: DataFrame, series: DataFrame, observations: DataFr
     )
 
 
-def write_panel(panel: DataFrame, path: str) -> None:
-    """Write the panel partitioned by year."""
-    write_by_year(panel, path)
-
-
 def state_rollup(areas: DataFrame, series: DataFrame, observations: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Published state rate beside the rate recomputed from county counts.
 
@@ -187,9 +182,9 @@ def change_deciles(changes: DataFrame) -> DataFrame:
 # Jobs: (spark, base) -> DataFrame
 
 
-def load_labor_observations(spark: SparkSession, base: str) -> DataFrame:
-    """Typed labour observations, one row per series and period."""
-    return _load_observations(Tables(spark, base).labor_observations).clean
+def load_labor_observations(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Typed labour observations, one row per series and period; ``out`` keeps them by year."""
+    return clean_table(_load_observations(Tables(spark, base).labor_observations), out, ("year",))
 
 
 def area_series(spark: SparkSession, base: str, area_type: str = "F") -> DataFrame:
@@ -204,10 +199,10 @@ def area_shock_changes(spark: SparkSession, base: str) -> DataFrame:
     return area_rate_changes(t.labor_areas, t.labor_series, t.labor_observations)
 
 
-def county_unemployment_panel(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly county panel of rate, unemployed, employed and labour force."""
+def county_unemployment_panel(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Monthly county panel of rate, unemployed, employed and labour force; ``out`` keeps it by year."""
     t = Tables(spark, base)
-    return unemployment_panel(t.labor_areas, t.labor_series, t.labor_observations)
+    return stored(unemployment_panel(t.labor_areas, t.labor_series, t.labor_observations), out, ("year",))
 
 
 def state_unemployment_rollup(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countylens.functions import fold_case, place_key, region_code, strip_ws
+from countylens.sources.loaders import clean_table
 from countylens.sources.loaders import load_county_outcomes as _load_counties
 from countylens.sources.readers import Tables
 
@@ -84,9 +85,10 @@ def zip_counts(geocodes: DataFrame, rsd: float = 0.01) -> DataFrame:
 # Jobs: (spark, base) -> DataFrame
 
 
-def load_county_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    """Cleaned county indicator table."""
-    return clean_counties(Tables(spark, base))
+def load_county_outcomes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Cleaned county indicator table; ``out`` keeps it and the rejected rows."""
+    t = Tables(spark, base)
+    return clean_table(_load_counties(t.county_outcomes, t.state_codes), out)
 
 
 def county_centroids(spark: SparkSession, base: str) -> DataFrame:

@@ -13,11 +13,12 @@ from countylens.operators.ranking import rank_correlations, top_correlations
 from countylens.plans.cases import current_with_place, daily_counts, month_snapshot
 from countylens.plans.places import clean_counties
 from countylens.plans.shocks import shock_from_tables
+from countylens.sources.loaders import clean_table
 from countylens.sources.loaders import load_mask_survey as _load_mask
 from countylens.sources.loaders import load_sprawl_indices as _load_sprawl
 from countylens.sources.readers import Tables
 from countylens.sources.schemas import INDICATORS, MASK_SHARES
-from countylens.sources.writers import write_table
+from countylens.sources.writers import stored
 
 MASK_FEATURES = (*MASK_SHARES, "mask_score")
 
@@ -43,11 +44,6 @@ def profile(counties: DataFrame, shocks: DataFrame, snapshot: DataFrame, mask: D
     )
 
 
-def write_profile(df: DataFrame, path: str) -> None:
-    """Write the county profile table."""
-    write_table(df, path)
-
-
 def mask_by_state(mask: DataFrame, counties: DataFrame) -> DataFrame:
     """Unweighted mean response shares per state over answering counties."""
     joined = mask.join(counties.select("county_fips", "state_abbr"), "county_fips")
@@ -157,21 +153,21 @@ def death_case_ratio_by_quartile(counties: DataFrame, reports: DataFrame) -> Dat
 # Jobs: (spark, base) -> DataFrame
 
 
-def load_mask_survey(spark: SparkSession, base: str) -> DataFrame:
-    """Validated mask-use poll."""
-    return _load_mask(Tables(spark, base).mask_survey).clean
+def load_mask_survey(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Validated mask-use poll; ``out`` keeps it and the rejected rows."""
+    return clean_table(_load_mask(Tables(spark, base).mask_survey), out)
 
 
-def load_sprawl_indices(spark: SparkSession, base: str) -> DataFrame:
-    """Normalised sprawl indices."""
-    return _load_sprawl(Tables(spark, base).sprawl_indices).clean
+def load_sprawl_indices(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Normalised sprawl indices; ``out`` keeps them and the rejected rows."""
+    return clean_table(_load_sprawl(Tables(spark, base).sprawl_indices), out)
 
 
-def county_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Wide county profile for downstream analysis."""
+def county_profile(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Wide county profile for downstream analysis; ``out`` keeps the table."""
     t = Tables(spark, base)
-    return profile(clean_counties(t), shock_from_tables(t), _snapshot_keyed(t.case_reports),
-                   _load_mask(t.mask_survey).clean, _load_sprawl(t.sprawl_indices).clean)
+    return stored(profile(clean_counties(t), shock_from_tables(t), _snapshot_keyed(t.case_reports),
+                          _load_mask(t.mask_survey).clean, _load_sprawl(t.sprawl_indices).clean), out)
 
 
 def mask_use_by_state(spark: SparkSession, base: str) -> DataFrame:

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from countylens.functions import digits_to_long
 from countylens.plans.places import centroids, clean_counties, county_key, place_keys
 from countylens.plans.shocks import shock_from_tables
+from countylens.sources import schemas
 from countylens.sources.loaders import (
     load_county_outcomes,
     load_labor_observations,
     load_mask_survey,
     load_sprawl_indices,
 )
-from countylens.sources.readers import Tables
+from countylens.sources.readers import Tables, read_text_table
 
 
 def quarantine_summary(t: Tables) -> DataFrame:
@@ -70,6 +72,25 @@ def ingest_quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     return quarantine_summary(Tables(spark, base))
 
 
+def unparsed_text_values(spark: SparkSession, base: str) -> DataFrame:
+    """Values that don't fit their column's type, in the tables kept as text.
+
+    Such a value is read as NULL.  Returns ``source``, ``column`` and ``rows``
+    for each column that has any; tables in parquet have none.
+    """
+    found = spark.createDataFrame([], "source string, column string, rows long")
+    for name, schema in schemas.TABLES.items():
+        typed = [f for f in schema if f.dataType != StringType()]
+        raw = read_text_table(spark, base, name, StructType([StructField(f.name, StringType()) for f in schema]))
+        if raw is None or not typed:
+            continue
+        counts = [F.struct(F.lit(name).alias("source"), F.lit(f.name).alias("column"),
+                           F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias("rows"))
+                  for f in typed]
+        found = found.union(raw.agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
+    return found.filter("rows > 0")
+
+
 def link_coverage_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per-state reach of every source over the cleaned counties."""
     return coverage(Tables(spark, base))

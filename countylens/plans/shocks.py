@@ -24,7 +24,7 @@ from countylens.functions import fold_case, month_start
 from countylens.session import checkpointed
 from countylens.sources.readers import Tables
 from countylens.sources.schemas import INDICATORS
-from countylens.sources.writers import write_table
+from countylens.sources.writers import stored
 
 SHOCK_COLUMNS = [
     "county_fips", "county_name", "state", "state_abbr", "area_code", *INDICATORS,
@@ -50,11 +50,6 @@ def shock_from_tables(t: Tables, **params) -> DataFrame:
     return shock_rows(clean_counties(t), t.labor_areas, t.labor_series, t.labor_observations, t.geocodes, **params)
 
 
-def write_shock_table(shocks: DataFrame, path: str) -> None:
-    """Write the county change table."""
-    write_table(shocks, path)
-
-
 def summary_counts(shocks: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Rows, NULL changes, complete rows and complete rows above the threshold."""
     complete = complete_rows(["change", *INDICATORS[:5]], drop_nan=False)
@@ -196,9 +191,9 @@ def path_by_mobility_band(counties: DataFrame, areas: DataFrame, series: DataFra
 # Jobs: (spark, base) -> DataFrame
 
 
-def shock_table(spark: SparkSession, base: str) -> DataFrame:
-    """Counties with indicators, coordinates, both rates and the change."""
-    return shock_from_tables(Tables(spark, base))
+def shock_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Counties with indicators, coordinates, both rates and the change; ``out`` keeps the table."""
+    return stored(shock_from_tables(Tables(spark, base)), out)
 
 
 def shock_summary_counts(spark: SparkSession, base: str) -> DataFrame:

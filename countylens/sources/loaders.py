@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from countylens.functions import digits_to_long, fold_case, parse_decimal, strip_ws
 from countylens.operators.winners import winner_per_key
 from countylens.sources.schemas import INDICATORS, MASK_SHARES
-from countylens.sources.writers import write_by_year, write_table
+from countylens.sources.writers import stored, write_table
 
 MASK_WEIGHTS = {"never": 0.0, "rarely": 0.25, "sometimes": 0.5, "frequently": 0.75, "always": 1.0}
 
@@ -135,13 +135,10 @@ def load_sprawl_indices(sprawl: DataFrame) -> Loaded:
     return Loaded(clean, tagged.filter(F.col("reason").isNotNull()))
 
 
-def save_loaded(loaded: Loaded, path: str) -> None:
-    """Write the clean table to ``<path>/clean`` and quarantine to ``<path>/quarantine``."""
-    write_table(loaded.clean, f"{path}/clean")
-    write_table(loaded.quarantine, f"{path}/quarantine")
-
-
-def save_observations(loaded: Loaded, path: str) -> None:
-    """Write typed observations partitioned by year, and their quarantine."""
-    write_by_year(loaded.clean, f"{path}/clean")
-    write_table(loaded.quarantine, f"{path}/quarantine")
+def clean_table(loaded: Loaded, out: str | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """The clean table; with ``out`` it is kept in ``<out>/clean`` and the
+    rejected rows in ``<out>/quarantine``."""
+    if out is None:
+        return loaded.clean
+    write_table(loaded.quarantine, f"{out}/quarantine")
+    return stored(loaded.clean, f"{out}/clean", partition_by)

@@ -1,8 +1,8 @@
 """Readers for the input tables.
 
-Tables are stored as ``<base>/<name>.parquet``; the same tables can also be
-read from delimited text (the labour files are tab-separated, the others
-comma-separated).  Every reader applies the declared schema from
+Tables lie below one folder as ``<name>.parquet`` or as text with a header:
+``<name>.csv`` (comma-separated) or ``<name>.tsv`` (tab-separated, as the labour
+files are).  Every reader applies the declared schema from
 :mod:`countylens.sources.schemas`.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -43,9 +44,31 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None, t
     return reader.csv(path)
 
 
+def _is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def read_text_table(spark: SparkSession, base: str, name: str, schema: StructType) -> DataFrame | None:
+    """Table ``name`` from its text file below ``base``; None if it has none."""
+    for read, kind in ((read_csv, "csv"), (read_tsv, "tsv")):
+        try:
+            return read(spark, f"{base.rstrip('/')}/{name}.{kind}", schema)
+        except AnalysisException as error:
+            if not _is_missing(error):
+                raise
+    return None
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One input table from ``<base>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
+    """One input table with its declared schema, from parquet or else from text."""
+    schema = schemas.TABLES[name]
+    try:
+        return spark.read.schema(schema).parquet(f"{base.rstrip('/')}/{name}.parquet")
+    except AnalysisException as error:
+        found = read_text_table(spark, base, name, schema) if _is_missing(error) else None
+        if found is None:
+            raise
+        return found
 
 
 class Tables:

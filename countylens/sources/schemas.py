@@ -1,8 +1,8 @@
 """Declared schemas for every input table.
 
 Reading with a declared schema skips inference (one pass less over each
-file), keeps codes with leading zeros as text and makes a malformed file fail
-loudly instead of changing column types.
+file), keeps codes with leading zeros as text and keeps a malformed value from
+changing the type of its column: it is read as NULL.
 """
 
 from pyspark.sql.types import (

@@ -1,8 +1,8 @@
 """Streaming ingest of labour observations into the typed table.
 
-Rows are parsed as they arrive, keys seen before are dropped by streaming
-de-duplication (state kept in the checkpoint), and the typed rows are
-appended by Spark's exactly-once parquet sink, partitioned by year.
+Each micro-batch is parsed and appended, but for keys that the table already
+holds.  They are looked up in the years that the batch touches, so the stream
+itself keeps no state that grows, and a batch that is replayed adds nothing.
 """
 
 from __future__ import annotations
@@ -13,15 +13,23 @@ from countylens.session import fresh_dir
 from countylens.sources.loaders import parse_observations
 from countylens.sources.schemas import LABOR_OBSERVATIONS
 from countylens.streaming.cases import StreamPaths, _run, read_table_stream
+from countylens.streaming.tables import PartitionedTable, read_rows
 
-TYPED_COLUMNS = ["series_id", "year", "period", "month", "value", "footnote_codes", "preliminary"]
+KEY = ["series_id", "year", "period"]
+TYPED_SCHEMA = ("series_id string, year int, period string, month int, value double, footnote_codes string, "
+                "preliminary boolean")
 
 
 def run_observation_ingest(spark: SparkSession, stream: DataFrame, paths: StreamPaths, once: bool = True):
     """Append each new (series_id, year, period) once to ``observations``."""
-    typed = parse_observations(stream.dropDuplicates(["series_id", "year", "period"]), dedupe=False)
-    writer = typed.writeStream.format("parquet").option("path", paths.table("observations")).partitionBy("year").outputMode("append")
-    return _run(writer, paths.checkpoint, once)
+    table = PartitionedTable(spark, paths.table("observations"), "year")
+
+    def each(batch: DataFrame, _batch_id: int) -> None:
+        typed = parse_observations(batch).persist()
+        table.append_new(typed, KEY)
+        typed.unpersist()
+
+    return _run(stream.writeStream.foreachBatch(each), paths.checkpoint, once)
 
 
 def stream_labor_observation_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -29,4 +37,4 @@ def stream_labor_observation_ingest(spark: SparkSession, base: str) -> DataFrame
     paths = StreamPaths(fresh_dir(spark, "stream_labor_observation_ingest"))
     stream = read_table_stream(spark, base, "labor_observations", LABOR_OBSERVATIONS)
     run_observation_ingest(spark, stream, paths)
-    return spark.read.parquet(paths.table("observations")).select(*TYPED_COLUMNS)
+    return read_rows(spark, paths.table("observations"), TYPED_SCHEMA)

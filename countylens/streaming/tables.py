@@ -1,8 +1,8 @@
 """Partitioned parquet tables that micro-batches merge into.
 
 A merge rewrites only the partitions a batch touches, and writes them to a new
-version folder.  A small manifest names the version in which each partition
-lives; it is written beside the old one and then renamed into place.  A job
+version folder; an append adds a version to them.  A small manifest names the
+versions in which each partition lives; it is written beside the old one and then renamed into place.  A job
 that stops at any moment leaves the old manifest and with it the old rows, so
 the batch can be merged again.  Merges are deterministic functions of
 (existing rows, batch), so replaying a batch leaves the table unchanged.
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from countylens.sources.writers import write_table
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -56,8 +58,8 @@ class PartitionedTable:
     def _manifests(self) -> list[int]:
         return sorted(int(n) for n in _names(self.spark, f"{self.path}/_manifests") if n.isdigit())
 
-    def manifest(self) -> dict[str, str]:
-        """The version of each partition folder."""
+    def manifest(self) -> dict[str, list[str]]:
+        """The versions that together hold each partition."""
         numbers = self._manifests()
         if not numbers:
             return {}
@@ -68,7 +70,7 @@ class PartitionedTable:
         finally:
             stream.close()
 
-    def _switch(self, manifest: dict[str, str]) -> None:
+    def _switch(self, manifest: dict[str, list[str]]) -> None:
         number = (self._manifests() or [0])[-1] + 1
         draft, fs = _fs_path(self.spark, f"{self.path}/_manifests/draft-{uuid.uuid4().hex}")
         stream = fs.create(draft)
@@ -79,29 +81,48 @@ class PartitionedTable:
 
     def read(self, values: list | None = None) -> DataFrame | None:
         """The table's rows, or those of some partitions; None before any was written."""
-        folders = [f"{self.path}/version={version}/{name}" for name, version in self.manifest().items()]
+        folders = [f"{self.path}/version={v}/{name}" for name, versions in self.manifest().items() for v in versions]
         if not folders:
             return None
         df = self.spark.read.option("basePath", self.path).parquet(*folders).drop("version")
-        return df if values is None else df.filter(F.col(self.partition_col).isin(*values))
+        if values is None:
+            return df
+        wanted = F.col(self.partition_col).isin([v for v in values if v is not None])
+        return df.filter(wanted | F.col(self.partition_col).isNull() if None in values else wanted)
 
-    def write_version(self, df: DataFrame) -> dict[str, str]:
+    def write_version(self, df: DataFrame) -> dict[str, list[str]]:
         """Write ``df`` beside the table; returns the partition folders it filled."""
         version = f"v{uuid.uuid4().hex}"
         folder = f"{self.path}/version={version}"
-        df.repartition(self.partition_col).write.partitionBy(self.partition_col).parquet(folder)
+        write_table(df, folder, (self.partition_col,))
         self._own.add(version)
-        return {name: version for name in _names(self.spark, folder) if name.startswith(f"{self.partition_col}=")}
+        return {name: [version] for name in _names(self.spark, folder) if name.startswith(f"{self.partition_col}=")}
 
     def replace_partitions(self, df: DataFrame) -> None:
         """Make ``df`` the full content of the partitions it holds."""
         fresh, before = self.write_version(df), self.manifest()
         self._switch(before | fresh)
         for name in fresh.keys() & before.keys():
-            if before[name] in self._own:  # written by this run and no longer part of the table
-                p, fs = _fs_path(self.spark, f"{self.path}/version={before[name]}/{name}")
+            for version in self._own.intersection(before[name]):  # written by this run and no longer part of the table
+                p, fs = _fs_path(self.spark, f"{self.path}/version={version}/{name}")
                 fs.delete(p, True)
 
+    def append_new(self, batch: DataFrame, keys: list[str]) -> None:
+        """Add the rows of ``batch`` whose ``keys`` the table doesn't hold yet.
+
+        Only the keys of the partitions that the batch touches are read, and no
+        stored row is written again.  ``batch`` holds each key once.
+        """
+        values = [r[0] for r in batch.select(self.partition_col).distinct().collect()]
+        held = self.read(values)
+        if held is not None:
+            held = held.select(*[F.col(k).alias(f"_{k}") for k in keys])
+            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+            batch = batch.join(held, same, "left_anti")
+        fresh, before = self.write_version(batch), self.manifest()
+        if fresh:
+            self._switch(before | {name: before.get(name, []) + versions for name, versions in fresh.items()})
+
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame],
               values: list | None = None) -> list:
         """Merge a batch (which carries the partition column) into the table.

@@ -13,7 +13,7 @@ from countylens.sources.loaders import parse_observations
 from countylens.sources.readers import Tables
 from countylens.sources.schemas import LABOR_OBSERVATIONS
 from countylens.streaming import cases as sc
-from countylens.streaming.labor import TYPED_COLUMNS, run_observation_ingest
+from countylens.streaming.labor import KEY, TYPED_SCHEMA, run_observation_ingest
 from countylens.streaming.tables import PartitionedTable, is_directory, read_rows
 from tests.compare import same_rows
 
@@ -109,7 +109,8 @@ def test_observation_ingest_deduplicates_across_batches(spark, sf0001):
     run_observation_ingest(spark, stream(), paths)
     _split(obs.sample(0.3, seed=5), src, 2, 2)  # keys seen before arrive again
     run_observation_ingest(spark, stream(), paths)
-    got = spark.read.parquet(paths.table("observations")).select(*TYPED_COLUMNS).collect()
+    PartitionedTable(spark, paths.table("observations"), "year").append_new(parse_observations(obs), KEY)  # a replay
+    got = read_rows(spark, paths.table("observations"), TYPED_SCHEMA).collect()
     ok, why = same_rows(got, parse_observations(obs).collect())
     assert ok, why
 
