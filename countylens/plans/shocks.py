@@ -10,10 +10,12 @@ per-area dimension.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countylens.operators.columns import numeric_columns
+from countylens.operators.columns import exclude_columns, select_numeric
 from countylens.operators.correlation import complete_rows, pearson, target_correlations
 from countylens.operators.counts import conditional_counts
 from countylens.operators.ranking import rank_correlations
@@ -73,12 +75,12 @@ def change_correlations(shocks: DataFrame) -> DataFrame:
     return rank_correlations(corrs).select("feature", "r", "n", "rank")
 
 
-def numeric_change_correlations(shocks: DataFrame) -> DataFrame:
+def numeric_change_correlations(shocks: DataFrame, leave_out: Sequence[str] = ()) -> DataFrame:
     """The change against every other numeric column of the change table
     (codes, coordinates and both rates included), over rows where all of
     them are present, ranked ascending: the original study's screening of
-    every numeric column."""
-    cols = [c for c in numeric_columns(shocks) if c != "change"]
+    every numeric column.  Columns in ``leave_out`` aren't looked at."""
+    cols = select_numeric(exclude_columns(shocks, ["change", *leave_out])).columns
     corrs = target_correlations(shocks, ["change"], cols)
     return rank_correlations(corrs).select("feature", "r", "n", "rank")
 
@@ -211,9 +213,9 @@ def shock_correlations(spark: SparkSession, base: str) -> DataFrame:
     return change_correlations(shock_from_tables(Tables(spark, base)))
 
 
-def change_numeric_correlations(spark: SparkSession, base: str) -> DataFrame:
-    """The change against every numeric column of the change table."""
-    return numeric_change_correlations(shock_from_tables(Tables(spark, base)))
+def change_numeric_correlations(spark: SparkSession, base: str, leave_out: Sequence[str] = ()) -> DataFrame:
+    """The change against every numeric column of the change table but those in ``leave_out``."""
+    return numeric_change_correlations(shock_from_tables(Tables(spark, base)), leave_out)
 
 
 def period_correlations(spark: SparkSession, base: str) -> DataFrame:

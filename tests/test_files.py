@@ -89,3 +89,9 @@ def test_study_report_equals_the_single_jobs(spark, sf0001):
     assert found["change_table", "n_rows"] == spark.read.parquet(f"{out}/change_table").count()
     points = job("shock_prediction_map")(spark, sf0001).groupBy("panel").count().collect()
     assert {i: v for (s, i), v in found.items() if s == "prediction_map_points"} == {r.panel: r["count"] for r in points}
+
+
+def test_screening_leaves_columns_out(spark, sf0001):
+    codes = ["county_fips", "latitude", "longitude"]
+    every = {r.feature for r in job("change_numeric_correlations")(spark, sf0001).collect()}
+    assert {r.feature for r in job("change_numeric_correlations")(spark, sf0001, codes).collect()} == every - set(codes)
