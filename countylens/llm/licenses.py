@@ -1,16 +1,19 @@
 """Licence notices in texts, found by likeness to templates.
 
-Texts and templates are normalised to words, and a stretch of whole sentences
-is compared with a template by the Dice coefficient of their word bigrams.  A
-stretch can only reach the threshold if its size lies within bounds that
-follow from the template's, which leaves few templates for each stretch.
+Texts and templates are normalised to words, and stretches of a text are
+compared with a template by the Dice coefficient of their word bigrams.  A
+stretch can begin and end at any bigram that it shares with the template, so a
+notice is found within a sentence too.  To reach the threshold it must hold one
+of the template's few telling bigrams; templates are compared only around these.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil, floor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +39,32 @@ NAMES = {
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",
+                        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",
+                        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
 }
-#: Sentences that put a work under a licence.
-FRAMES = ("Licensed under {}.", "Released under {}.", "Distributed under {}.",
-          "This work is licensed under {}.", "This program is licensed under {}.")
+#: Words that put a work under a licence.
+FRAMES = ("Licensed under {}", "Released under {}", "Distributed under {}", "Available under {}", "Under the terms of {}",
+          "This work is licensed under {}", "This program is licensed under {}")
+_BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+    the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
+    list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+    copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+    provided with the distribution."""
+_BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+    PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+    INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+    LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+    OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 #: Licences whose whole text is short enough to be quoted.
 TEXTS = {
+    "BSD-2-Clause": f"{_BSD_START} {_BSD_END}",
+    "BSD-3-Clause": f"""{_BSD_START} 3. Neither the name of the copyright holder nor the names of its contributors may be
+        used to endorse or promote products derived from this software without specific prior written permission.
+        {_BSD_END}""",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
@@ -60,81 +83,139 @@ TEXTS = {
         DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
         CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
 }
+#: What the files of a work under a GNU licence begin with.
+_GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as
+    published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+    version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+    implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."""
+#: The end of such a header, which many files leave out.
+_GNU_COPY = " You should have received a copy of the GNU {name} along with this {work}."
+_GNU = {"GPL-2.0": ("program", "General Public License", "2"), "GPL-3.0": ("program", "General Public License", "3"),
+        "LGPL-2.1": ("library", "Lesser General Public License", "2.1"),
+        "LGPL-3.0": ("library", "Lesser General Public License", "3"),
+        "AGPL-3.0": ("program", "Affero General Public License", "3")}
+#: The usual headers of source files by licence.
+HEADERS = [
+    *[(licence, header.format(work=work, name=name, version=version))
+      for licence, (work, name, version) in _GNU.items() for header in (_GNU_HEADER, _GNU_HEADER + _GNU_COPY)],
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+]
 
 _WORD = re.compile(r"[^\W_]+")
-#: Sentences end at a line's end or at a full stop before white space.
-_SENTENCE = re.compile(r"[^\n]+?(?:[.!?](?=\s)|$|(?=\n))", re.MULTILINE)
+#: What ends a sentence.
+_STOP = re.compile(r"[.!?](?=\s|\Z)")
 
 
-def words_of(text: str) -> list[str]:
-    """The normalised words of a text: lower case, without punctuation."""
-    return _WORD.findall(text.lower())
+Pair = tuple[str, str]
 
 
-def bigrams(words: list[str]) -> set[tuple[str, str]]:
-    """The distinct pairs of neighbouring words."""
-    return set(zip(words, words[1:]))
+def bigrams(text: str) -> list[Pair]:
+    """The pairs of neighbouring words of a text: lower case, without punctuation."""
+    # Words are lowered after they are found, so each has its place in the text as it stands.
+    words = " ".join(_WORD.findall(text)).lower().split(" ")
+    return list(zip(words, words[1:]))
 
 
 @dataclass(frozen=True)
 class Template:
-    """A licence's notice or text, with the sizes that a likely match can have."""
+    """A licence's notice or text, with bounds for what can be like it."""
 
     licence: str
-    pairs: frozenset[tuple[str, str]]
-    fewest: float
-    most: float
+    pairs: Counter[Pair]
+    size: int
+    fewest: int  # bigrams that a match shares
+    most: int  # bigrams that a match has
 
 
-def templates(least: float) -> list[Template]:
+@dataclass(frozen=True)
+class Templates:
+    """All templates, and for each telling bigram those that it can lead to."""
+
+    least: float
+    every: list[Template]
+    telling: dict[Pair, list[int]]
+
+
+def templates(least: float) -> Templates:
     """All notices and texts; ``least`` is the Dice coefficient to be reached.
 
     With a and b bigrams, of which at most min(a, b) are shared, the
-    coefficient is at most 2 min(a, b) / (a + b).
+    coefficient is at most 2 min(a, b) / (a + b).  A match thus shares so many
+    of a template's b bigrams that it can't do without any of a few of them.
+    Long words are the rarest in texts, so their bigrams are taken for that.
     """
-    notices = [(name, frame.format(said)) for name, ways in NAMES.items() for said in ways for frame in FRAMES]
-    made = []
-    for name, text in [*notices, *TEXTS.items()]:
-        pairs = frozenset(bigrams(words_of(text)))
-        made.append(Template(name, pairs, len(pairs) * least / (2 - least), len(pairs) * (2 - least) / least))
-    return made
+    notices = {(name, frame.format(said)): None for name, ways in NAMES.items() for way in ways
+               for said in (way, re.sub("^(the|a) ", "", way)) for frame in FRAMES}
+    every, telling = [], defaultdict(list)
+    for order, (name, text) in enumerate([*notices, *HEADERS, *TEXTS.items()]):
+        pairs = bigrams(text)
+        fewest = ceil(len(pairs) * least / (2 - least) - 1e-9)
+        every.append(Template(name, Counter(pairs), len(pairs), fewest, floor(len(pairs) * (2 - least) / least + 1e-9)))
+        spared = len(pairs)
+        for pair, n in sorted(every[-1].pairs.items(), key=lambda p: (-len(p[0][0]) - len(p[0][1]), p[0])):
+            if spared < fewest:
+                break
+            telling[pair].append(order)
+            spared -= n
+    return Templates(least, every, dict(telling))
 
 
-def scan(text: str, known: list[Template], least: float) -> list[tuple[str, float, int, int]]:
-    """Licence, coefficient, start and end of each notice in ``text``.
+def _likely(pairs: list[Pair], near: list[int], t: Template, least: float) -> Iterator[tuple[int, float, int, int]]:
+    """For each bigram at which a match of ``t`` can begin the best one: how much
+    more it shares than differs, its coefficient, its first and its last bigram.
 
-    Of overlapping stretches the one most like a template counts; a tie goes
-    to the longer stretch and then to the first template.
+    ``near`` are the places of telling bigrams; a match holds one of them.
     """
-    telling = frozenset().union(*(t.pairs for t in known))
-    sentences = [(m.start(), m.end(), words_of(m[0])) for m in _SENTENCE.finditer(text)]
-    hits = [not telling.isdisjoint(bigrams(words)) for *_, words in sentences]
-    largest = max(t.most for t in known)
-    found = []
-    for first, hit in enumerate(hits):
-        if not hit:
+    shared: list[int] = []
+    done = 0
+    for at in near:
+        low, done = max(done, at - t.most + 1), min(len(pairs), at + t.most)
+        shared += [k for k in range(low, done) if pairs[k] in t.pairs]
+    for x in range(len(shared) - t.fewest + 1):
+        first = shared[x]
+        if shared[x + t.fewest - 1] - first >= t.most:
             continue
-        pairs: set[tuple[str, str]] = set()
-        before: list[str] = []
-        for last in range(first, len(sentences)):
-            words = sentences[last][2]
-            pairs |= bigrams(before[-1:] + words)
-            before = words or before
-            if len(pairs) > largest:
+        left, same, best = t.pairs.copy(), 0, None
+        for y in range(x, len(shared)):
+            last = shared[y]
+            size = last - first + 1
+            if size > t.most:
                 break
-            # All shared bigrams are telling ones, so a likely stretch has many of them.
-            if not hits[last] or len(pairs & telling) < len(pairs) * least / (2 - least):
-                continue
-            for order, t in enumerate(known):
-                if t.fewest <= len(pairs) <= t.most:
-                    score = 2 * len(pairs & t.pairs) / (len(pairs) + len(t.pairs))
-                    if score >= least:
-                        begin, end = sentences[first][0], sentences[last][1]
-                        found.append((-score, begin - end, order, begin, end, t.licence))
-    kept: list[tuple[str, float, int, int]] = []
-    for score, _, _, begin, end, name in sorted(found):
-        if all(end <= b or begin >= e for _, _, b, e in kept):
-            kept.append((name, -score, begin, end))
+            if left[pairs[last]]:
+                left[pairs[last]] -= 1
+                same += 1
+                if 2 * same >= least * (size + t.size):
+                    best = max(best or (0,), (3 * same - size - t.size, 2 * same / (size + t.size), first, last))
+        if best:
+            yield best
+
+
+def scan(text: str, known: Templates) -> list[tuple[str, float, int, int]]:
+    """Licence, coefficient, start and end of each notice in ``text``.
+
+    Of overlapping stretches the one counts that shares most with a template,
+    less what differs; a tie goes to the first stretch and template.
+    """
+    pairs = bigrams(text)
+    near: dict[int, list[int]] = defaultdict(list)
+    for k, pair in enumerate(pairs):
+        if pair in known.telling:
+            for order in known.telling[pair]:
+                near[order].append(k)
+    found = [(-more, first, order, last, score) for order, places in near.items()
+             for more, score, first, last in _likely(pairs, places, known.every[order], known.least)]
+    if not found:
+        return []
+    places = [m.span() for m in _WORD.finditer(text)]
+    taken = bytearray(len(places))
+    kept = []
+    for _, first, order, last, score in sorted(found):
+        if not any(taken[first:last + 2]):
+            taken[first:last + 2] = b"\1" * (last + 2 - first)
+            end = places[last + 1][1]
+            stop = _STOP.match(text, end)
+            kept.append((known.every[order].licence, score, places[first][0], stop.end() if stop else end))
     return sorted(kept, key=lambda k: k[2])
 
 
@@ -151,7 +232,7 @@ def find_licenses(docs: DataFrame, least: float = 0.8) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = templates(least)
         for batch in batches:
-            rows = [[dict(zip(("license", "score", "start", "end"), f)) for f in scan(t.as_py() or "", known, least)]
+            rows = [[dict(zip(("license", "score", "start", "end"), f)) for f in scan(t.as_py() or "", known)]
                     for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(notice))], ["doc_id", "notices"])
 

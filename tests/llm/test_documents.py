@@ -139,6 +139,26 @@ def test_license_notices(spark):
     assert texts[0][notice.start:notice.end] == "Released under the MIT License."
 
 
+def test_licenses_within_sentences_and_file_headers():
+    known = licenses.templates(0.8)
+    gnu = ("# Tool is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {0} as published by\n"
+           "# the Free Software Foundation; either version {1} of the License, or\n# (at your option) any later version.\n#\n"
+           "# This program is distributed in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY; without even the implied "
+           "warranty of\n# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n# GNU {0} for more details.\nimport os\n")
+    bsd = licenses.TEXTS["BSD-3-Clause"].replace("COPYRIGHT HOLDERS", "REGENTS").replace("copyright holder", "University")
+    texts = {"This project is licensed under the MIT License": ["MIT"],
+             "You may copy it, as it is licensed under the MIT License, and sell it if you like to do so.": ["MIT"],
+             "Both are free: one is released under the ISC License and one distributed under CC BY-NC-SA 4.0": ["ISC", "CC-BY-NC-SA-4.0"],
+             gnu.format("General Public License", "2"): ["GPL-2.0"], gnu.format("General Public License", "3"): ["GPL-3.0"],
+             gnu.format("Lesser General Public License", "2.1"): ["LGPL-2.1"],
+             gnu.format("Affero General Public License", "3"): ["AGPL-3.0"],
+             "/* " + licenses.HEADERS[-1][1] + " */": ["MPL-2.0"],
+             "Copyright (c) A. Author\n" + licenses.TEXTS["BSD-2-Clause"] + " int main": ["BSD-2-Clause"], bsd: ["BSD-3-Clause"],
+             "The terms of the contract are under the licence of the city.": []}
+    assert {t: [name for name, *_ in licenses.scan(t, known)] for t in texts} == texts
+    assert len(licenses.scan("Licensed under the MIT License. " * 2000, known)) == 2000
+
+
 def plain_verdict(url, rules):
     host, path = re.match(r"(?s)(?:.*?://([^/?#]*)([^?#]*))?", url or "").groups(default="")
     fits = [r for r in rules if f".{host.lower()}".endswith("." + r[1].split("/")[0]) and path.startswith(r[1][r[1].index("/"):])]
