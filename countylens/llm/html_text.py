@@ -33,11 +33,26 @@ DEEPEST_STYLE = 12
 #: Tags whose content is never text of the article.
 NO_TEXT = frozenset("head script style noscript template svg math iframe object canvas nav aside footer form button "
                     "select textarea input label dialog menu".split())
-#: Words in a tag's class, id or role that tell of something beside the article.
-ASIDE_WORDS = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie "
+#: Tags that hold the article whatever their class names say.
+_HOLDERS = frozenset("html body main article".split())
+#: Whole names in a tag's class, id or role that tell of something beside the article.
+ASIDE_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie "
                         "cookies consent disqus footer masthead menu nav navbar navigation newsletter notice "
                         "pager pagination popup promo promotion related search share sharing sidebar skip social "
-                        "sponsor sponsored subscribe toolbar widget contentinfo complementary".split())
+                        "sponsor sponsored subscribe toolbar widget contentinfo complementary "
+                        "ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle comment-form comment-list "
+                        "comment-respond comments-area comments-section cookie-banner cookie-bar cookie-consent "
+                        "cookie-notice disqus_thread main-menu main-nav main-navigation nav-bar nav-links nav-menu "
+                        "navbar-nav newsletter-signup page-footer post-navigation primary-menu related-articles "
+                        "related-posts search-form share-bar share-buttons sharedaddy side-bar sidebar-left "
+                        "sidebar-right site-footer site-navigation skip-link skip-links social-icons social-links "
+                        "social-media social-share sub-menu top-bar widget-area".split())
+#: The same outside the article, where a header holds no headline.
+_OUTER_NAMES = ASIDE_NAMES | frozenset("header page-header site-header".split())
+#: Why an element is left out: its names say so, which an article within it can refute, or its tag.
+_BY_NAME, _BY_TAG = 1, 2
+#: Where text stands: in an article that lies in an element left out by name, or in the page's article.
+_DOUBTFUL, _WITHIN = 1, 2
 #: Tags that never have an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags that begin and end blocks of text; others stand within a block.
@@ -53,36 +68,39 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"""
                   r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)""", re.DOTALL)
 _RAW_END = {t: re.compile(rf"</{t}(?=[\s/>]|\Z)", re.IGNORECASE) for t in ("script", "style", "textarea", "title", "noscript", "iframe")}
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_NAME_PARTS = re.compile(r"[a-z]+")
 
 
-def _style(tag: str, attributes: str) -> tuple[str, bool]:
-    """A tag with its class names, and whether it stands for something beside the article."""
-    beside, label = tag in NO_TEXT, tag
+def _style(tag: str, attributes: str, within: int) -> tuple[str, int]:
+    """A tag with its class names, and why it stands for something beside the article, if it does."""
+    aside = ASIDE_NAMES if within else _OUTER_NAMES
+    beside, label = _BY_TAG if tag in NO_TEXT or (tag == "header" and not within) else 0, tag
     if attributes and "=" in attributes:
         for kind, *values in _NAMED.findall(attributes):
-            value = "".join(values).lower()
-            beside = beside or not ASIDE_WORDS.isdisjoint(_NAME_PARTS.findall(value))
+            names = "".join(values).lower().split()
+            if not beside and tag not in _HOLDERS and not aside.isdisjoint(names):
+                beside = _BY_NAME
             if kind.lower() == "class":
-                label += "." + ".".join(sorted(value.split()))
+                label += "." + ".".join(sorted(names))
     return label, beside
 
 
-def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
+def blocks(html: str) -> Iterator[tuple[str, int, str]]:
     """The blocks of text of a page beside nothing but its article.
 
     Yields each block's style (its chain of tags and class names), whether it
     lies in an ``article`` or ``main`` element, and its text with character
-    references decoded and white space folded.  Tags left open or cut off at
-    the end of the page do no harm.
+    references decoded and white space folded.  An article within an element
+    that names leave out is doubtful: it can be a comment or a teaser, or the
+    page's own article in a wrapper with a misleading name.  Tags left open or
+    cut off at the end of the page do no harm.
     """
-    # Open elements: tag, style of the chain, beside the article, within the article.
-    opened: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # Open elements: tag, style of the chain, why beside the article, where in it.
+    opened: list[tuple[str, str, int, int]] = [("", "", 0, 0)]
     held: list[str] = []
     held_in = opened[0]
     at = 0
 
-    def block() -> Iterator[tuple[str, bool, str]]:
+    def block() -> Iterator[tuple[str, int, str]]:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
@@ -130,13 +148,18 @@ def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
                 elif opened[k][0] in _BLOCKS:
                     break
         above = opened[-1]
-        label, beside = _style(tag, match[3])
-        if "header" in _NAME_PARTS.findall(label) and not above[3]:
-            beside = True  # a header within the article holds its headline
+        label, beside = _style(tag, match[3], above[3])
+        within = above[3]
+        if tag == "main" or (tag == "article" and not within):
+            within = _WITHIN
+        if above[2] == _BY_NAME and tag in _HOLDERS:
+            within = _DOUBTFUL if tag == "article" else within
+        else:
+            beside = max(beside, above[2])
         chain = above[1]
         if tag in _BLOCKS and chain.count(">") < DEEPEST_STYLE:
             chain = f"{chain}>{label}"
-        opened.append((tag, chain, beside or above[2], (above[3] or tag in ("article", "main")) and not beside))
+        opened.append((tag, chain, beside, within))
         if tag in _RAW_END:
             end = _RAW_END[tag].search(html, at)
             if tag == "title" or opened[-1][2]:
@@ -147,11 +170,12 @@ def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
 def article(html: str, cut: frozenset[str] = frozenset()) -> str:
     """The article's blocks, one a line, without the styles in ``cut``.
 
-    If the page marks its article, only blocks within it count.
+    If the page marks its article, only blocks within it count; a doubtful
+    article counts if there is no other.
     """
     every = list(blocks(html))
-    marked = any(inside for _, inside, _ in every)
-    return "\n".join(text for style, inside, text in every if (inside or not marked) and not under(style, cut))
+    marked = max((within for _, within, _ in every), default=0)
+    return "\n".join(text for style, within, text in every if within == marked and not under(style, cut))
 
 
 def under(style: str, cut: frozenset[str]) -> bool:

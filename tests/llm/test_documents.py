@@ -124,6 +124,18 @@ def test_articles_lose_what_stands_beside_them(spark):
     assert found == {0: "Head & more\none two three\nfour 1 < 2", 1: "", 2: "", 3: "plain\ntext", 4: "cut off", 5: "deep"}
 
 
+def test_class_names_do_not_hide_the_article():
+    story = "<article><p>story</p></article>"
+    pages = [f"<html class=menu><body class='single no-sidebar'>{story}", "<article class='post comments-open'><p>story</p></article>",
+             "<body class='has-header'><p>story</p>", "<body class=header><p>story</p>", "<main class=widget><p>story</p></main>",
+             f"<div class=widget><p>x</p>{story}</div>", "<div class=sidebar><div class=menu><main><p>story</p></main></div></div>",
+             "<div class='with-sidebar'><p>story</p></div>", "<div class=header>x</div><p>story</p>",
+             f"{story}<div id=comments><article class=comment-body>x</article></div><div class='related posts'><article>x</article></div>",
+             f"<main>{story}<div class=comments><article>x</article></div></main>", f"<nav>{story.replace('story', 'x')}</nav><p>story</p>",
+             "<p>story</p><div class='site-footer'>x</div>"]
+    assert {p: html_text.article(p) for p in pages} == dict.fromkeys(pages, "story")
+
+
 def test_styles_that_show_the_same_on_every_page_are_cut(spark):
     rows = [(i, "http://a.b/x", f"<div class=c9>Read us daily</div><div class=c3><p>story {i}</p></div>") for i in range(30)]
     found = html_text.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
