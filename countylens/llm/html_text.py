@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from countylens.llm.common import broadcast_if_small, table
 from countylens.session import checkpointed
 
-#: Pages on which a style must occur before its content is judged.
-FEWEST_PAGES = 20
 #: Share of the pages' own information below which a style has no importance.
 LEAST_IMPORTANCE = 0.2
 #: Elements of a style's chain that are told apart.
@@ -208,11 +206,15 @@ def _styles_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def style_importance(pages: DataFrame) -> DataFrame:
-    """``host``, ``style``, ``pages`` and ``importance`` over all ``pages`` (``host``, ``html``).
+    """``host``, ``style`` and ``importance`` over all ``pages`` (``host``, ``html``), where it is below LEAST_IMPORTANCE.
 
     Importance is the entropy of what the pages show at a style, as a share of
-    the entropy of the same pages as a whole; 1 where all pages are the same,
-    so a site that repeats an article does not lose it.
+    the entropy of the same pages as a whole.  A few pages can show the same by
+    chance, so the style's mean importance over all hosts counts as one page
+    more; in that mean, one unseen host where the style is important is
+    included.  The pages count by the exponential of their entropy, which is
+    their number if all differ.  Where all pages are the same nothing can be
+    told, so a site that repeats an article does not lose it.
     """
     seen = pages.mapInArrow(_styles_seen, "host string, style string, shown long, page long")
     # Counts of pairs come first, so a host with very many pages is spread over all tasks.
@@ -222,11 +224,17 @@ def style_importance(pages: DataFrame) -> DataFrame:
     counted = pairs.select("host", "style", "n", F.inline(kinds)).groupBy("host", "style", "kind", "value").agg(F.sum("n").alias("n"))
     n = F.sum("n")
     entropy = F.greatest(F.log(n) - F.sum(F.col("n") * F.log("n")) / n, F.lit(0.0))
-    of_kind = counted.groupBy("host", "style", "kind").agg(n.alias("pages"), entropy.alias("entropy"))
+    of_kind = counted.groupBy("host", "style", "kind").agg(entropy.alias("entropy"))
     own = F.max(F.when(F.col("kind") == "shown", F.col("entropy")))
     whole = F.max(F.when(F.col("kind") == "page", F.col("entropy")))
-    return of_kind.groupBy("host", "style").agg(
-        F.max("pages").alias("pages"), F.when(whole < 1e-6, 1.0).otherwise(own / whole).alias("importance"))
+    judged = checkpointed(of_kind.groupBy("host", "style").agg(own.alias("own"), whole.alias("whole")).filter("whole > 1e-6")
+                          .select("host", "style", (F.col("own") / F.col("whole")).alias("share"), F.exp("whole").alias("weight")))
+    # The mean over all hosts only adds to a style's importance, so the others need no look at it.
+    low = judged.filter(F.col("share") * F.col("weight") / (F.col("weight") + 1) < LEAST_IMPORTANCE)
+    usual = judged.groupBy("style").agg(((F.sum("share") + 1) / (F.count("*") + 1)).alias("usual"))
+    smoothed = (F.col("share") * F.col("weight") + F.col("usual")) / (F.col("weight") + 1)
+    return (low.join(broadcast_if_small(checkpointed(usual.join(low.select("style").distinct(), "style", "left_semi"))), "style")
+            .select("host", "style", smoothed.alias("importance")).filter(F.col("importance") < LEAST_IMPORTANCE))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -234,12 +242,11 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     A column ``text`` is replaced; others stay.  A null or empty page, or one
     without an article, has an empty text.  Pages without a host are judged
-    together.  Nothing is cut for its style on sites of few pages.
+    together.  Nothing is cut for its style on sites of one page.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)", 1)), F.lit(""))
     trees = style_importance(pages.select(host.alias("host"), "html"))
-    cut = (trees.filter((F.col("pages") >= FEWEST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
-           .groupBy("host").agg(F.collect_list("style").alias("cut")))
+    cut = trees.groupBy("host").agg(F.collect_list("style").alias("cut"))
     cut = broadcast_if_small(checkpointed(cut.withColumnRenamed("host", "site")), most_rows=100_000)
 
     @F.arrow_udf("string")

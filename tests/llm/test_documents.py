@@ -142,6 +142,16 @@ def test_styles_that_show_the_same_on_every_page_are_cut(spark):
     assert {r.page_id: r.text for r in found} == {i: f"story {i}" for i in range(30)}
 
 
+def test_styles_are_judged_on_sites_of_few_pages(spark):
+    sizes = {"two": 2, "five": 5, "nineteen": 19}
+    rows = [(f"{h} {i}", f"http://{h}.b/{i}", f"<div class=c9>Read us daily</div><div class=c3><p>story {h} {i}</p></div>")
+            for h, n in sizes.items() for i in range(n)]
+    # Two pages of one site tell the same story, as other sites show that this style holds stories.
+    same = [(f"same {i}", f"http://same.b/{i}", f"<div class=c3><p>one story</p></div><div class=c5>{i}</div>") for i in range(2)]
+    found = html_text.extract_articles(spark.createDataFrame(rows + same, "page_id string, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {p: f"story {p}" for p, *_ in rows} | {f"same {i}": f"one story\n{i}" for i in range(2)}
+
+
 def test_license_notices(spark):
     texts = ["Some text.\nReleased under the MIT License.", "It is licensed, under the APACHE license version 2.0", "No licence here.",
              "before. " + licenses.TEXTS["MIT"] + "\nafter this come other words", None]
