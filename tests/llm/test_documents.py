@@ -225,6 +225,18 @@ def test_words_that_give_an_entity_away_are_removed(spark):
     assert found[1].n_email == 1 and found[9].clean_text == texts[8]
 
 
+def test_words_that_give_a_rare_entity_away_are_removed_everywhere(spark):
+    # Made-up names and addresses.
+    common = "we all go out to see this and that every day of the year"
+    texts = [f"Quillfeather spoke. {common}. {common}. Please write to Quillfeather at jo@mail.example every day. {common}",
+             f"{common} by way of jo@mail.example every day. {common}. {common}. So said QUILLFEATHER"]
+    texts += [f"please write {common} {i}" for i in range(400)]
+    found = {r.doc_id: r for r in private_data.find_personal_data(documents(spark, texts)).collect()}
+    assert found[1].clean_text == texts[0].replace("Quillfeather", "").replace("jo@mail.example", "[email]")
+    assert found[2].clean_text == texts[1].replace("QUILLFEATHER", "").replace("jo@mail.example", "[email]").replace("way", "")
+    assert found[3].clean_text == texts[2]
+
+
 def test_forest_tells_keys_from_checksums(spark):
     # Made-up keys: hashes of numbers.
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(300)]
