@@ -32,8 +32,9 @@ DICTIONARY_WORDS = 20_000
 NEIGHBOURS, WORD_SLOTS, PATH_SLOTS = 4, 64, 16
 TREES, DEPTH = 40, 8
 
-#: At least 16 characters as keys have them, with a digit among them.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+")
+#: At least 16 characters as keys have them, with a digit among them.  "=" only pads the end; elsewhere it assigns.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?:[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+                        r"|(?:[A-Za-z0-9+/_-]{15}=|[A-Za-z0-9+/_-]{14,15}==)(?![A-Za-z0-9+/_=-]))")
 _NEAR = re.compile(r"[^\W\d_]+|[:=]")
 _LETTERS = re.compile(r"[a-z]{4,}")
 

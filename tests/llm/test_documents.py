@@ -237,6 +237,15 @@ def test_words_that_give_a_rare_entity_away_are_removed_everywhere(spark):
     assert found[3].clean_text == texts[2]
 
 
+def test_candidates_leave_out_the_name_they_are_assigned_to(spark):
+    # Made-up keys.
+    key, padded = "abc123def456ghi789", "QUJDREVGR0hJSktMTU5P12=="
+    texts = [f"API_KEY={key}", f"token={padded} x", f'"password": "{padded}"', f"?a=b&secret={key}&c=d", "token=abcdefghijkl12=="]
+    found = {r.doc_id: r for r in secret_scan.find_candidates(documents(spark, texts)).collect()}
+    assert [found[i].value for i in range(1, 6)] == [key, padded, padded, key, "abcdefghijkl12=="]
+    assert found[1].before == ["=", "key", "api"] and found[3].before == [":", "password"]
+
+
 def test_forest_tells_keys_from_checksums(spark):
     # Made-up keys: hashes of numbers.
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(300)]
