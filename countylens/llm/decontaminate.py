@@ -1,6 +1,6 @@
 """Benchmark contamination by a distributed positional inverted index.
 
-The corpus is indexed in segments of a few megabytes of text.  A segment
+The corpus is indexed in segments of about a megabyte of text.  A segment
 holds, for each of its terms, the sorted list of positions at which the term
 stands (its postings), so it can be searched on its own, and building and
 searching need no shuffle.  A phrase of the benchmark is looked up from its
@@ -26,7 +26,7 @@ from countylens.llm.common import broadcast_if_small, table, texts_as_bytes, wit
 from countylens.session import checkpointed
 
 #: Text bytes after which a segment is closed.
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 1 << 20
 #: Documents after which a segment is closed.
 SEGMENT_DOCS = 1 << 16
 #: Free positions between documents, so that no match spans two of them.
@@ -156,18 +156,22 @@ def _search(segment: dict, phrases: Phrases, slop: int) -> Iterator[tuple[int, i
 
 def find_phrases(index: DataFrame, phrases: Phrases, slop: int) -> DataFrame:
     """Search every segment of ``index``; one row per indexed document."""
-    if phrases.width + 2 * slop > GAP:
-        raise ValueError(f"width + 2 * slop may be at most {GAP}")
-    # A pass holds about PASS_WORDS words of the benchmark, so it fits every task.
     shared = index.sparkSession.sparkContext.broadcast(phrases)
+    return index.mapInArrow(lambda segments: _searched(segments, shared.value, slop), _FOUND)
+
+
+def _find_phrases_once(docs: DataFrame, phrases: Phrases, slop: int) -> DataFrame:
+    """As :func:`find_phrases`, with an index that isn't kept: each segment is
+    searched by the Python worker that has just built it."""
+    shared = docs.sparkSession.sparkContext.broadcast(phrases)
+    return with_text_key(docs).mapInArrow(
+        lambda batches: _searched(_index_batches(batches), shared.value, slop), _FOUND)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = shared.value
-        for batch in batches:
-            for row in range(batch.num_rows):
-                yield _matches_of({n: batch.column(n)[row] for n in batch.schema.names}, wanted, slop)
 
-    return index.mapInArrow(search, _FOUND)
+def _searched(segments: Iterator[pa.RecordBatch], wanted: Phrases, slop: int) -> Iterator[pa.RecordBatch]:
+    for batch in segments:
+        for row in range(batch.num_rows):
+            yield _matches_of({n: batch.column(n)[row] for n in batch.schema.names}, wanted, slop)
 
 
 def _matches_of(row: dict, wanted: Phrases, slop: int) -> pa.RecordBatch:
@@ -189,23 +193,41 @@ def _matches_of(row: dict, wanted: Phrases, slop: int) -> pa.RecordBatch:
 
     spans = [[{"start": a, "length": n} for a, n in sorted(hits.get(d, ()))] for d in range(len(starts))]
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(starts), row["segment"].as_py())), pa.array(np.arange(len(starts), dtype="i4")),
+        [pa.array(np.full(len(starts), row["segment"].as_py() if "segment" in row else 0)), pa.array(np.arange(len(starts), dtype="i4")),
          row["doc_ids"].values, row["text_keys"].values, pa.array(np.frombuffer(row["lengths"].as_py(), "<i8")),
          pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))),
          listed(items), listed(near_items)],
         ["segment", "nth", "doc_id", "text_key", "n_words", "hits", "items", "near_items"])
 
 
-def _passes(benchmark: DataFrame, width: int) -> Iterator[Phrases]:
-    """The items in passes of about PASS_WORDS words; a longer item is a pass of its own."""
+def _passes(benchmark: DataFrame, width: int) -> Iterator[tuple[Phrases, bool]]:
+    """The items in passes of about PASS_WORDS words, and whether each is the
+    last; a longer item is a pass of its own."""
     held, size = [], 0
     for item_id, text in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        held.append((item_id, text))
-        size += len((text or "").split())
         if size >= PASS_WORDS:
-            yield Phrases(held, width)
+            yield Phrases(held, width), False
             held, size = [], 0
-    yield Phrases(held, width)
+        held.append((item_id, text))
+        size += len((text or "").split())
+    yield Phrases(held, width), True
+
+
+def _find_items(docs: DataFrame, benchmark: DataFrame, width: int, slop: int) -> DataFrame:
+    """All passages found in each document.
+
+    A pass fits every task.  If there are several, only one is held at a time,
+    and its matches are stored before the next one is read.
+    """
+    index, found = None, []
+    for phrases, last in _passes(benchmark, width):
+        if last and index is None:
+            return _find_phrases_once(docs, phrases, slop)
+        index = index or checkpointed(build_index(docs))
+        found.append(checkpointed(find_phrases(index, phrases, slop)))
+    return reduce(DataFrame.union, found).groupBy("segment", "nth").agg(
+        *[F.first(c).alias(c) for c in ("doc_id", "text_key", "n_words")],
+        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "items", "near_items")])
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, slop: int = 2,
@@ -223,16 +245,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, s
     One row per document.  Null and empty texts have no words; an item without
     an id marks words but is not listed; an empty benchmark marks nothing.
     """
-    index = build_index(docs)
-    passes = list(_passes(benchmark, width))
-    if len(passes) > 1:
-        # Several passes search the stored index and are put together by row.
-        index = checkpointed(index)
-        found = reduce(DataFrame.union, [find_phrases(index, p, slop) for p in passes]).groupBy("segment", "nth").agg(
-            *[F.first(c).alias(c) for c in ("doc_id", "text_key", "n_words")],
-            *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "items", "near_items")])
-    else:
-        found = find_phrases(index, passes[0], slop)
+    if width + 2 * slop > GAP:
+        raise ValueError(f"width + 2 * slop may be at most {GAP}")
+    found = _find_items(docs, benchmark, width, slop)
 
     def covered(seen, hit):
         end = hit["start"] + hit["length"]
