@@ -14,7 +14,7 @@ forest of its links, so large groups of copies never become lists of pairs.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +29,15 @@ from countylens.session import checkpointed
 
 #: Text bytes that are split into words at a time within a task.
 BLOCK_BYTES = 2 << 20
-#: Words of 64 bits in a bitmap.
-BITMAP_WORDS = 4
+#: Fewest bits in a bitmap; sets of over twice as many elements have larger ones.
+BITMAP_BITS = 1024
 #: Counters for the frequency of n-grams; each covers an equal share of all hashes.
 COUNTERS = 1 << 20
 #: Counters that are summed in one row.
 COUNTER_BLOCK = 1 << 14
 #: Sets in one tile; what is more is dealt into several, every two of which meet.
 TILE = 2048
-#: Rows compared at a time within a task, and bytes of exact sets.
+#: Rows, or bytes of sets and bitmaps, compared at a time within a task.
 BUFFER, BUFFER_BYTES = 1 << 17, 32 << 20
 
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -87,10 +87,35 @@ def _node(shingles: np.ndarray) -> int:
 
 def _bitmap(shingles: np.ndarray) -> bytes:
     """One bit for each hash value: whether an odd number of elements has it."""
-    counts = np.bincount((shingles & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64), minlength=64 * BITMAP_WORDS)
+    bits = BITMAP_BITS
+    while len(shingles) > 2 * bits:
+        bits *= 2
+    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(bool)).tobytes()
 
 
+def _differing_bits(bitmaps: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that counts the bits in which pairs of ``bitmaps`` differ; of
+    two sizes, the first may be half the second."""
+    lengths = np.array([len(b) for b in bitmaps])
+    place, tables = np.zeros((2, len(bitmaps)), np.int64), {}
+    for length in np.unique(lengths).tolist():
+        own, double = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        halves = np.frombuffer(b"".join(bitmaps[double]), np.uint64).reshape(len(double), 2, length // 8)
+        place[0, own], place[1, double] = np.arange(len(own)), len(own) + np.arange(len(double))
+        tables[length] = np.r_[np.frombuffer(b"".join(bitmaps[own]), np.uint64).reshape(len(own), -1), halves[:, 0] ^ halves[:, 1]]
+
+    def count(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        apart = np.zeros(len(a), np.int64)
+        for length, bits in tables.items():
+            at = np.flatnonzero(lengths[a] == length)
+            folded = (lengths[b[at]] != length).astype(np.int64)
+            apart[at] = np.bitwise_count(bits[place[0, a[at]]] ^ bits[place[folded, b[at]]]).sum(axis=1, dtype=np.int64)
+        return apart
+
+    return count
+
+
 def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
 
@@ -211,15 +236,14 @@ def _possible_pairs(tile: np.ndarray, size: np.ndarray, bitmap: np.ndarray, perc
     Rows are sorted by tile and size.  Every bit in which two bitmaps differ
     stands for an element that only one of the sets has.
     """
-    bits = np.frombuffer(b"".join(bitmap), np.uint64).reshape(-1, BITMAP_WORDS)
+    differing = _differing_bits(bitmap)
     size = size.astype(np.int64)
     rows, shift = np.arange(len(tile) - 1), 1
     while len(rows):
         rows = rows[rows < len(tile) - shift]
         rows = rows[(tile[rows] == tile[rows + shift]) & (percent * size[rows + shift] <= 100 * size[rows])]
         both = size[rows] + size[rows + shift]
-        apart = np.bitwise_count(bits[rows] ^ bits[rows + shift]).sum(axis=1, dtype=np.int64)
-        fits = (100 + percent) * ((both - apart) // 2) >= percent * both
+        fits = (100 + percent) * ((both - differing(rows, rows + shift)) // 2) >= percent * both
         yield rows[fits], rows[fits] + shift
         shift += 1
 
@@ -228,7 +252,7 @@ def _possible_links(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFr
     """Links ``a``, ``b`` that join all sets which may be similar into clusters."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile, node, size, bitmap in _whole_tiles(batches, ("tile", "node", "size", "bitmap"), lambda b: b.num_rows, BUFFER):
+        for tile, node, size, bitmap in _whole_tiles(batches, ("tile", "node", "size", "bitmap"), lambda b: b.nbytes, BUFFER_BYTES):
             root, found, pending = np.arange(len(tile)), [], 0
             for a, b in _possible_pairs(tile, size, bitmap, percent):
                 found.append((a, b))
@@ -305,8 +329,8 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
 
     A text's set holds its distinct shingles of ``width`` words, split at ASCII
     white space and lower-cased in A-Z; a shorter text is one shingle.  Two rows
-    link when the sets have at least ``percent`` percent of their union in
-    common.  Returns for every row ``doc_id``, ``text_key``, ``n_shingles`` and
+    link when the sets have at least ``percent`` percent (50 or more) of their
+    union in common.  Returns for every row ``doc_id``, ``text_key``, ``n_shingles`` and
     ``component_id``, the smallest id reachable over links.
 
     Null texts and texts without words link with nothing.  Rows that share an
