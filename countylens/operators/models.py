@@ -1,4 +1,4 @@
-"""Model fitting with MLlib, plus an exact two-feature least-squares fit.
+"""Model fitting with MLlib, plus exact least-squares fits from one aggregation.
 
 Fits run distributed in MLlib; the caller's DataFrame is persisted for the
 duration of a fit (tree and k-means fits pass over it many times) and then
@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from countylens.operators.correlation import complete_rows
+
 
 def _safe(name: str) -> str:
     return "f_" + "".join(ch if ch.isalnum() else "_" for ch in name)
@@ -76,6 +79,24 @@ def fit_random_forest(
     return _fit(df, features, [rf])
 
 
+def fit_decision_tree(df: DataFrame, features: Sequence[str], label: str, weight: str | None = None, seed: int = 42,
+                      max_depth: int = 5) -> PipelineModel | None:
+    """A single decision tree for two or more classes."""
+    tree = DecisionTreeClassifier(featuresCol="features", labelCol=label, maxDepth=max_depth, seed=seed)
+    if weight:
+        tree.setWeightCol(weight)
+    return _fit(df, features, [tree])
+
+
+def fit_logistic_regression(df: DataFrame, features: Sequence[str], label: str, weight: str | None = None,
+                            max_iter: int = 100) -> PipelineModel | None:
+    """Logistic regression on features scaled to unit variance."""
+    regression = LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter)
+    if weight:
+        regression.setWeightCol(weight)
+    return _fit(df, features, [regression])
+
+
 def predict(model: PipelineModel | None, df: DataFrame, features: Sequence[str], name: str = "prediction") -> DataFrame:
     """Append the predicted class (int) to each row the model can score: none without a model."""
     if model is None:
@@ -147,3 +168,43 @@ def least_squares_two(df: DataFrame, y: str, x1: str, x2: str, min_rows: int = 3
         F.struct(F.lit(x2).alias("term"), F.col("bb").alias("coefficient")),
     )
     return coefs.select(F.inline(terms), "n")
+
+
+def standardized_least_squares(df: DataFrame, targets: Sequence[str], features: Sequence[str], tol: float = 1e-10) -> DataFrame:
+    """Ordinary least squares of each target on all ``features``, in units of
+    standard deviations.
+
+    Complete rows have all targets and features non-NULL and not NaN.  One
+    aggregation gathers the covariances of all columns; the equations left to
+    solve are as many as there are features.  Returns ``target, feature, beta,
+    std_error, r2, n``; the first three are NULL with fewer than two rows more
+    than features, for a constant target, and when a feature is constant or
+    follows from others.
+    """
+    names = list(dict.fromkeys([*targets, *features]))
+    ok = complete_rows(names)
+    rows = df.select(*[F.when(ok, F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(names)])
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    found = rows.agg(F.count("c0"), *[F.covar_samp(f"c{i}", f"c{j}") for i, j in pairs]).first()
+    n, p = found[0], len(features)
+    covariance = np.zeros((len(names), len(names)))
+    for (i, j), value in zip(pairs, found[1:]):
+        covariance[i, j] = covariance[j, i] = value or 0.0
+    deviation = np.sqrt(np.diag(covariance))
+    own = [names.index(f) for f in features]
+    results, solvable = [], n >= p + 2 and bool((deviation[own] > 0).all())
+    if solvable:
+        among = covariance[np.ix_(own, own)] / np.outer(deviation[own], deviation[own])
+        solvable = np.linalg.eigvalsh(among)[0] > tol
+    for target in targets:
+        at = names.index(target)
+        if solvable and deviation[at] > 0:
+            inverse = np.linalg.inv(among)
+            with_target = covariance[own, at] / (deviation[own] * deviation[at])
+            beta = inverse @ with_target
+            r2 = float(min(1.0, beta @ with_target))
+            errors = np.sqrt((1 - r2) / (n - p - 1) * np.diag(inverse))
+            results += [(target, f, float(b), float(e), r2, n) for f, b, e in zip(features, beta, errors)]
+        else:
+            results += [(target, f, None, None, None, n) for f in features]
+    return df.sparkSession.createDataFrame(results, "target string, feature string, beta double, std_error double, r2 double, n long")

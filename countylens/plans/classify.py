@@ -4,6 +4,8 @@ scores, feature importances, a held-out evaluation and plot-ready maps."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,14 @@ from pyspark.sql import functions as F
 from countylens.functions import band_label, class_weight, threshold_label
 from countylens.operators.correlation import complete_rows
 from countylens.operators.evaluation import accuracy
-from countylens.operators.models import feature_importances, fit_boosted_trees, fit_random_forest, predict
+from countylens.operators.models import (
+    feature_importances, fit_boosted_trees, fit_decision_tree, fit_logistic_regression, fit_random_forest, predict,
+)
 from countylens.operators.plotdata import clip_viewport, indicator_map, prediction_map
 from countylens.operators.positions import with_global_position
 from countylens.operators.ranking import rank_within
 from countylens.plans.shocks import shock_from_tables
-from countylens.session import checkpointed
+from countylens.session import checkpointed, fresh_dir
 from countylens.sources.readers import Tables
 
 FEATURES = ("absolute_upward_mobility", "interquartile_income_range", "child_income_p25", "median_parent_income")
@@ -27,6 +31,16 @@ SCHEMES = {
     "three": ((5.0, 15.0), (False, True)),
     "four": ((5.0, 10.0, 15.0), (False, True, True)),
 }
+#: Kinds of classifiers, in the order in which the first of equally accurate ones is chosen.
+CLASSIFIERS = {
+    "decision_tree": fit_decision_tree,
+    "random_forest": fit_random_forest,
+    "boosted_trees": fit_boosted_trees,
+    "logistic_regression": fit_logistic_regression,
+}
+FOLDS = 5
+#: Models fitted at the same time; each is small and mostly waits for its turn.
+PARALLEL_FITS = 4
 CLASS_LEGEND = {0: "diff <= 10", 1: "diff > 10"}
 CLASS_COLORS = {0: "#0000FF", 1: "#FF0000"}
 
@@ -111,6 +125,47 @@ def holdout_accuracy(shocks: DataFrame, share: float = 0.2) -> DataFrame:
     return out.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("n")))
 
 
+def _fit_kind(kind: str, rows: DataFrame, one_label: bool):
+    # Trees need two labels; a regression on one label predicts that label.
+    fit = fit_logistic_regression if one_label else CLASSIFIERS[kind]
+    return fit(rows, FEATURES, "label", weight="weight")
+
+
+def compare_classifiers(rows: DataFrame, model_path: str, key: str = "county_fips") -> DataFrame:
+    """Score every kind of classifier on rows it hasn't seen; keep the best.
+
+    ``rows`` are labelled and weighted.  Their keys' hashes deal them into
+    equally large folds, and each fold is predicted by a model fitted on the
+    others.  The most accurate kind, fitted on all rows, is saved to
+    ``model_path`` (``PipelineModel.load`` reads it).  Returns ``classifier,
+    n, correct, accuracy, majority_share``; with fewer rows than folds nothing
+    is predicted or saved.
+    """
+    hashed = rows.select(key, "label", "weight", *FEATURES, F.xxhash64(key).alias("_h"))
+    dealt = checkpointed(with_global_position(hashed, ["_h", key], "_pos").withColumn("fold", F.col("_pos") % FOLDS).drop("_h", "_pos"))
+    sizes = {(r.fold, r.label): r["count"] for r in dealt.groupBy("fold", "label").count().collect()}
+    labels = {label for _, label in sizes}
+    n = sum(sizes.values())
+    majority = max((sum(c for (_, own), c in sizes.items() if own == label) for label in labels), default=0)
+    correct = dict.fromkeys(CLASSIFIERS)
+    if n >= FOLDS:
+        def predicted(task: tuple[str, int]) -> DataFrame:
+            kind, fold = task
+            known = {label for (own, label) in sizes if own != fold}
+            model = _fit_kind(kind, dealt.filter(F.col("fold") != fold), len(known) == 1)
+            return predict(model, dealt.filter(F.col("fold") == fold), FEATURES).select(F.lit(kind).alias("kind"), "label", "prediction")
+
+        with ThreadPool(PARALLEL_FITS) as pool:
+            parts = pool.map(predicted, [(kind, fold) for kind in CLASSIFIERS for fold in range(FOLDS)])
+        hits = reduce(DataFrame.union, parts).groupBy("kind").agg(F.count_if(F.col("label") == F.col("prediction")).alias("correct"))
+        correct = {r.kind: r.correct for r in hits.collect()}
+        best = max(CLASSIFIERS, key=correct.get)
+        _fit_kind(best, dealt, len(labels) == 1).save(model_path)
+    report = [(kind, n, correct[kind], None if correct[kind] is None else correct[kind] / n, majority / n if n else None)
+              for kind in CLASSIFIERS]
+    return rows.sparkSession.createDataFrame(report, "classifier string, n long, correct long, accuracy double, majority_share double")
+
+
 def band_classification(shocks: DataFrame, scheme: str = "three") -> DataFrame:
     """Random forest (20 trees, depth 5, seed 42) on a class scheme, scored on its training rows."""
     rows = checkpointed(banded_rows(shocks, scheme).select("county_fips", "change", "label", *FEATURES))
@@ -188,3 +243,12 @@ def shock_prediction_map(spark: SparkSession, base: str) -> DataFrame:
 def mobility_map(spark: SparkSession, base: str) -> DataFrame:
     """Plot rows colouring upward mobility by coordinates."""
     return mobility_points(shock_from_tables(Tables(spark, base)))
+
+
+def classifier_comparison(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Accuracy of four kinds of classifiers on unseen counties.
+
+    The best one is saved to ``out``, a new folder, or below the shared folder.
+    """
+    rows = labelled_rows(shock_from_tables(Tables(spark, base)))
+    return compare_classifiers(rows, out or fresh_dir(spark, "classifier"))

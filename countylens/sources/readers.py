@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countylens.sources import schemas
@@ -62,8 +63,12 @@ def read_text_table(spark: SparkSession, base: str, name: str, schema: StructTyp
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One input table with its declared schema, from parquet or else from text."""
     schema = schemas.TABLES[name]
+    path = f"{base.rstrip('/')}/{name}.parquet"
     try:
-        return spark.read.schema(schema).parquet(f"{base.rstrip('/')}/{name}.parquet")
+        if name in schemas.IMPORTED_NUMBERS:
+            # The raw table holds text, an imported one numbers.
+            return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema])
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         found = read_text_table(spark, base, name, schema) if _is_missing(error) else None
         if found is None:

@@ -122,3 +122,13 @@ TABLES = {
     "sprawl_indices": SPRAWL_INDICES,
     "county_population": COUNTY_POPULATION,
 }
+
+
+#: Columns that the import of text files reads as numbers, though the raw tables keep them as text.
+IMPORTED_NUMBERS = {"labor_observations": ("value",)}
+
+
+def imported(name: str) -> StructType:
+    """The schema of table ``name`` as the import of text files writes it."""
+    numbers = IMPORTED_NUMBERS.get(name, ())
+    return StructType([StructField(f.name, DoubleType() if f.name in numbers else f.dataType) for f in TABLES[name]])
