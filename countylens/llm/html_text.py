@@ -25,11 +25,12 @@ from countylens.session import checkpointed
 
 #: Share of the pages' own information below which a style has no importance.
 LEAST_IMPORTANCE = 0.2
-#: Elements of a style's chain that are told apart.
-DEEPEST_STYLE = 12
+
+#: A style, as the hash of its chain of tags and class names, and the one above it.
+Style = tuple[int, "Style | None"]
 
 #: Tags whose content is never text of the article.
-NO_TEXT = frozenset("head script style noscript template svg math iframe object canvas nav aside footer form button "
+NO_TEXT = frozenset("head script style noscript template svg math iframe object canvas nav aside footer button "
                     "select textarea input label dialog menu".split())
 #: Tags that hold the article whatever their class names say.
 _HOLDERS = frozenset("html body main article".split())
@@ -65,6 +66,9 @@ _HOLDS = frozenset("ul ol dl table select".split())
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"""
                   r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)""", re.DOTALL)
 _RAW_END = {t: re.compile(rf"</{t}(?=[\s/>]|\Z)", re.IGNORECASE) for t in ("script", "style", "textarea", "title", "noscript", "iframe")}
+_FORM_EDGE = re.compile(r"</?form(?=[\s/>]|\Z)", re.IGNORECASE)
+#: What a form for input doesn't hold: a form around these wraps the page.
+_PAGE_PART = re.compile(r"<(?:main|article|section|header|nav|aside|footer|h1)(?=[\s/>])", re.IGNORECASE)
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
@@ -82,23 +86,37 @@ def _style(tag: str, attributes: str, within: int) -> tuple[str, int]:
     return label, beside
 
 
-def blocks(html: str) -> Iterator[tuple[str, int, str]]:
+def _wraps_page(html: str, at: int) -> bool:
+    """Whether the form that begins before ``at`` holds parts of a page."""
+    end = _FORM_EDGE.search(html, at)  # forms don't nest
+    return _PAGE_PART.search(html, at, end.start() if end else len(html)) is not None
+
+
+def above(style: Style) -> Iterator[int]:
+    """A style and those above it."""
+    step: Style | None = style
+    while step:
+        yield step[0]
+        step = step[1]
+
+
+def blocks(html: str) -> Iterator[tuple[Style, int, str]]:
     """The blocks of text of a page beside nothing but its article.
 
-    Yields each block's style (its chain of tags and class names), whether it
-    lies in an ``article`` or ``main`` element, and its text with character
+    Yields each block's style, whether it lies in an ``article`` or ``main`` element, and its text with character
     references decoded and white space folded.  An article within an element
     that names leave out is doubtful: it can be a comment or a teaser, or the
-    page's own article in a wrapper with a misleading name.  Tags left open or
-    cut off at the end of the page do no harm.
+    page's own article in a wrapper with a misleading name.  A form is left out
+    unless it wraps the page; its controls always are.  Tags left open or cut off
+    at the end of the page do no harm.
     """
     # Open elements: tag, style of the chain, why beside the article, where in it.
-    opened: list[tuple[str, str, int, int]] = [("", "", 0, 0)]
+    opened: list[tuple[str, Style, int, int]] = [("", (0, None), 0, 0)]
     held: list[str] = []
     held_in = opened[0]
     at = 0
 
-    def block() -> Iterator[tuple[str, int, str]]:
+    def block() -> Iterator[tuple[Style, int, str]]:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
@@ -145,19 +163,19 @@ def blocks(html: str) -> Iterator[tuple[str, int, str]]:
                     del opened[k:]
                 elif opened[k][0] in _BLOCKS:
                     break
-        above = opened[-1]
-        label, beside = _style(tag, match[3], above[3])
-        within = above[3]
+        _, style, outer_beside, within = opened[-1]
+        label, beside = _style(tag, match[3], within)
+        if tag == "form" and (within or not _wraps_page(html, at)):
+            beside = _BY_TAG
         if tag == "main" or (tag == "article" and not within):
             within = _WITHIN
-        if above[2] == _BY_NAME and tag in _HOLDERS:
+        if outer_beside == _BY_NAME and tag in _HOLDERS:
             within = _DOUBTFUL if tag == "article" else within
         else:
-            beside = max(beside, above[2])
-        chain = above[1]
-        if tag in _BLOCKS and chain.count(">") < DEEPEST_STYLE:
-            chain = f"{chain}>{label}"
-        opened.append((tag, chain, beside, within))
+            beside = max(beside, outer_beside)
+        if tag in _BLOCKS and not beside:
+            style = (xxhash.xxh64_intdigest(f"{style[0]}>{label}") - (1 << 63), style)
+        opened.append((tag, style, beside, within))
         if tag in _RAW_END:
             end = _RAW_END[tag].search(html, at)
             if tag == "title" or opened[-1][2]:
@@ -165,7 +183,7 @@ def blocks(html: str) -> Iterator[tuple[str, int, str]]:
     yield from block()
 
 
-def article(html: str, cut: frozenset[str] = frozenset()) -> str:
+def article(html: str, cut: frozenset[int] = frozenset()) -> str:
     """The article's blocks, one a line, without the styles in ``cut``.
 
     If the page marks its article, only blocks within it count; a doubtful
@@ -176,12 +194,9 @@ def article(html: str, cut: frozenset[str] = frozenset()) -> str:
     return "\n".join(text for style, within, text in every if within == marked and not under(style, cut))
 
 
-def under(style: str, cut: frozenset[str]) -> bool:
+def under(style: Style, cut: frozenset[int]) -> bool:
     """Whether a style or one above it is cut."""
-    if not cut:
-        return False
-    ends = [m.start() for m in re.finditer(">", style)][1:] + [len(style)]
-    return any(style[:end] in cut for end in ends)
+    return bool(cut) and not cut.isdisjoint(above(style))
 
 
 def _styles_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,19 +204,20 @@ def _styles_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hosts, styles, shown, pages = [], [], [], []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
-            content: dict[str, int] = {}
+            content: dict[int, int] = {}
             whole = 0
             for style, _, text in blocks(html.as_py() or ""):
                 mark = xxhash.xxh64_intdigest(text)
                 whole = (whole * 31 + mark) % (1 << 63)
-                for end in [m.start() for m in re.finditer(">", style)][1:] + [len(style)]:
-                    content[style[:end]] = (content.get(style[:end], 0) * 31 + mark) % (1 << 63)
+                for step in above(style):
+                    content[step] = (content.get(step, 0) * 31 + mark) % (1 << 63)
+            content.pop(0, None)  # the page as a whole
             hosts += [host] * len(content)
             styles += content.keys()
             shown += content.values()
             pages += [whole] * len(content)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array(styles, pa.string()), pa.array(shown, pa.int64()), pa.array(pages, pa.int64())],
+            [pa.array(hosts, pa.string()), pa.array(styles, pa.int64()), pa.array(shown, pa.int64()), pa.array(pages, pa.int64())],
             ["host", "style", "shown", "page"])
 
 
@@ -216,7 +232,7 @@ def style_importance(pages: DataFrame) -> DataFrame:
     their number if all differ.  Where all pages are the same nothing can be
     told, so a site that repeats an article does not lose it.
     """
-    seen = pages.mapInArrow(_styles_seen, "host string, style string, shown long, page long")
+    seen = pages.mapInArrow(_styles_seen, "host string, style long, shown long, page long")
     # Counts of pairs come first, so a host with very many pages is spread over all tasks.
     pairs = seen.groupBy("host", "style", "shown", "page").agg(F.count("*").alias("n"))
     kinds = F.array(F.struct(F.lit("shown").alias("kind"), F.col("shown").alias("value")),

@@ -49,7 +49,8 @@ _SYMBOLS = 28
 _CLASS = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 if b >= 128 else 0
                    for b in range(256)], np.int64)
 
-_DISGUISED = re.compile(r"[^\W\d_][^\w\s]*[\d@$!|+(*._-]+[^\W\d_]|[\d@$!|+(*][^\W\d_]{2}|[^\W\d_]{2}[\d@$]|([^\W\d_])\1\1")
+_REPEATED = re.compile(r"(.)\1{3,}", re.DOTALL)
+_DISGUISED = re.compile(r"[^\W\d_](?:[^\w\s]|[\d_])++(?<=[\d@$!|+(*._-])[^\W\d_]|[\d@$!|+(*][^\W\d_]{2}|[^\W\d_]{2}[\d@$]|([^\W\d_])\1\1")
 _SPACED = re.compile(r"(?<!\S)[\w@$!|+*](?: [\w@$!|+*]){3,}(?!\S)")
 _EDGE = ".,;:?\"'()[]{}<>#%&^~`=/\\-_"
 
@@ -81,24 +82,30 @@ def language_model(docs: DataFrame) -> list:
 
 def restore(word: str, costs: list) -> str:
     """The likeliest plain spelling of a disguised lower-case word."""
-    paths = {(0, 0): (0.0, "")}
-    for char in word:
+    # A path is its cost, its last letter and a chain of all its letters.
+    paths: dict[tuple[int, int], tuple[float, str, tuple | None]] = {(0, 0): (0.0, "", None)}
+    for char in _REPEATED.sub(r"\1\1\1", word):
         if "a" <= char <= "z":
             readings = [(ord(char) - 96, char, 0.0)]
         elif char.isalpha():
             readings = [(27, char, 0.0)]
         else:
             readings = [(ord(c) - 96, c, SUBSTITUTED) for c in LEET.get(char, "")]
-        longer: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (cost, plain) in paths.items():
-            steps = [((b, c), cost + extra + costs[a][b][c], plain + letter) for c, letter, extra in readings]
-            if not char.isalpha() or plain.endswith(char):
-                steps.append(((a, b), cost + DROPPED, plain))
-            for state, total, text in steps:
+        longer: dict[tuple[int, int], tuple[float, str, tuple | None]] = {}
+        for (a, b), (cost, last, letters) in paths.items():
+            steps = [((b, c), cost + extra + costs[a][b][c], letter, (letters, letter)) for c, letter, extra in readings]
+            if not char.isalpha() or last == char:
+                steps.append(((a, b), cost + DROPPED, last, letters))
+            for state, total, *rest in steps:
                 if state not in longer or total < longer[state][0]:
-                    longer[state] = (total, text)
+                    longer[state] = (total, *rest)
         paths = longer
-    return min((cost + costs[a][b][0], plain) for (a, b), (cost, plain) in paths.items())[1]
+    _, letters = min(((cost + costs[a][b][0], letters) for (a, b), (cost, _, letters) in paths.items()), key=lambda p: p[0])
+    plain = []
+    while letters:
+        letters, letter = letters
+        plain.append(letter)
+    return "".join(reversed(plain))
 
 
 def plain_words(text: str) -> Counter[str]:
@@ -120,7 +127,7 @@ def spellings(word: str, costs: list) -> list[str]:
     """A word without punctuation around it, and restored if it looks disguised."""
     bare = word.strip(_EDGE)
     found = [bare.strip("!$*+|")]
-    if 3 <= len(bare) <= 40 and _DISGUISED.search(bare):
+    if len(bare) >= 3 and _DISGUISED.search(bare):
         found.append(restore(bare, costs))
     return found
 

@@ -272,3 +272,26 @@ def test_toxicity_sees_through_disguises(spark):
 def test_restored_spelling():
     costs = [[[0.0 if c else 1.0 for c in range(28)]] * 28] * 28
     assert toxicity.restore("m0r0n", costs) == "moron"
+
+
+def test_long_disguises_are_restored():
+    costs = [[[0.0 if c else 1.0 for c in range(28)]] * 28] * 28
+    assert toxicity.restore("m" + "0" * 56 + "ron", [[[5.0 if (b, c) == (15, 15) else a for c, a in enumerate(row)]
+                                                      for b, row in enumerate(table)] for table in costs]) == "moron"
+    assert toxicity.spellings("b" + "." * 60 + "ad", costs)[1:] == ["bad"]
+    assert toxicity.spellings("1" * 200_000 + "ab" + "!@" * 100_000, costs)
+
+
+def test_deeply_nested_notices_are_told_from_the_article(spark):
+    rows = [(i, "http://a.b/x", "<div>" * 30 + f"<div class=c9>Read us daily</div><div class=c3><p>story {i}</p></div>") for i in range(30)]
+    found = html_text.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"story {i}" for i in range(30)}
+    assert html_text.extract_articles(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_a_form_around_the_page_keeps_the_article():
+    search = "<form><label>Find</label><input><button>Go</button> it here</form>"
+    pages = ["<body><form id=all><nav>menu</nav>{0}<div><p>story</p></div><footer>f</footer></form>",
+             "<form><main><article><p>story</p></article></main></form>", "{0}<p>story</p>{0}", "<form><h1>story</h1><select><option>x</select></form>",
+             "<article><p>story</p>{0}</article>"]
+    assert [html_text.article(p.format(search if "id=all" not in p else "<button>Go</button>")) for p in pages] == ["story"] * len(pages)
