@@ -39,8 +39,6 @@ CLASSIFIERS = {
     "logistic_regression": fit_logistic_regression,
 }
 FOLDS = 5
-#: Models fitted at the same time; each is small and mostly waits for its turn.
-PARALLEL_FITS = 4
 CLASS_LEGEND = {0: "diff <= 10", 1: "diff > 10"}
 CLASS_COLORS = {0: "#0000FF", 1: "#FF0000"}
 
@@ -149,14 +147,17 @@ def compare_classifiers(rows: DataFrame, model_path: str, key: str = "county_fip
     majority = max((sum(c for (_, own), c in sizes.items() if own == label) for label in labels), default=0)
     correct = dict.fromkeys(CLASSIFIERS)
     if n >= FOLDS:
-        def predicted(task: tuple[str, int]) -> DataFrame:
-            kind, fold = task
-            known = {label for (own, label) in sizes if own != fold}
-            model = _fit_kind(kind, dealt.filter(F.col("fold") != fold), len(known) == 1)
-            return predict(model, dealt.filter(F.col("fold") == fold), FEATURES).select(F.lit(kind).alias("kind"), "label", "prediction")
-
-        with ThreadPool(PARALLEL_FITS) as pool:
-            parts = pool.map(predicted, [(kind, fold) for kind in CLASSIFIERS for fold in range(FOLDS)])
+        def predicted(fold: int) -> DataFrame:
+            seen, unseen = dealt.filter(F.col("fold") != fold), dealt.filter(F.col("fold") == fold)
+            one_label = len({label for own, label in sizes if own != fold}) == 1
+            return reduce(DataFrame.union, [
+                predict(_fit_kind(kind, seen, one_label), unseen, FEATURES).select(F.lit(kind).alias("kind"), "label", "prediction")
+                for kind in CLASSIFIERS])
+
+        # Folds are small and mostly wait for their turn.  The fits of one fold
+        # cache the same rows, so they follow each other.
+        with ThreadPool(FOLDS) as pool:
+            parts = pool.map(predicted, range(FOLDS))
         hits = reduce(DataFrame.union, parts).groupBy("kind").agg(F.count_if(F.col("label") == F.col("prediction")).alias("correct"))
         correct = {r.kind: r.correct for r in hits.collect()}
         best = max(CLASSIFIERS, key=correct.get)
