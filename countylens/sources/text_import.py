@@ -6,7 +6,7 @@ an import never fails for a stray marker; the report says how many there were.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructField, StructType, TimestampType
 
@@ -56,8 +56,8 @@ def import_table(spark: SparkSession, path: str, out: str, schema: StructType, s
     """Write the text file at ``path`` as a typed table to ``out``.
 
     Returns for each column its name, the rows of the file, the values that
-    are more than white space and, of these, the ones that aren't valid.  They
-    are counted by the pass that writes the table.
+    are more than white space and, of these, the ones that aren't valid, all
+    counted in one pass over the file.
     """
     values = read_values(spark, path, schema.names, separator)
     both = values.select(*[F.struct(F.col(f.name).alias("text"), typed(f.name, f.dataType).alias("value")).alias(f.name) for f in schema])
@@ -66,9 +66,8 @@ def import_table(spark: SparkSession, path: str, out: str, schema: StructType, s
         filled = F.coalesce(strip_ws(F.col(f"{name}.text")) != "", F.lit(False))
         counts += [F.count_if(filled).alias(f"filled{number}"),
                    F.count_if(filled & F.col(f"{name}.value").isNull()).alias(f"unparsed{number}")]
-    seen = Observation()
-    write_table(both.observe(seen, *counts).select(*[F.col(f"{n}.value").alias(n) for n in schema.names]), out)
-    found = seen.get
+    write_table(both.select(*[F.col(f"{n}.value").alias(n) for n in schema.names]), out)
+    found = both.agg(*counts).first()
     return [(name, found["rows"], found[f"filled{i}"], found[f"unparsed{i}"]) for i, name in enumerate(schema.names)]
 
 
