@@ -75,16 +75,6 @@ def place_columns(counties_only: bool) -> list[str]:
     return ["fips"] if counties_only else PLACE
 
 
-def merge_reports(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of reports into a current table: per place and date the
-    later ``reported_at`` wins.  Idempotent and order-free, so replaying a
-    batch after a restart changes nothing."""
-    rows = batch.select(*CURRENT_COLUMNS)
-    if current is not None:
-        rows = current.select(*CURRENT_COLUMNS).unionByName(rows)
-    return current_with_place(rows).select(*CURRENT_COLUMNS)
-
-
 def current_reports(reports: DataFrame) -> DataFrame:
     """One row per place and date, the latest published report winning."""
     return current_with_place(reports).select(*CURRENT_COLUMNS)

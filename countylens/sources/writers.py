@@ -23,6 +23,13 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         df.write.parquet(path)
 
 
+def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Add the rows of ``df`` to the parquet table at ``path``, which need not exist yet."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def stored(df: DataFrame, path: str | None, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """``df`` as it is or, with a ``path``, written there and read back."""
     if path is None:

@@ -1,53 +1,41 @@
 """Streaming jobs over the case report feed.
 
-Reports arrive in any order and batch split.  Each job reads the feed with
-the declared schema and keeps its progress in a checkpoint folder:
-
-* the current table is merged per micro-batch by place and date (later
-  ``reported_at`` wins), rewriting only the months the batch touches;
-* state daily totals are recomputed for exactly those months from the
-  merged current table, so revisions replace earlier contributions;
-* late-report counts are recomputed for the publication months a batch
-  touches from the distinct rows seen so far;
-* first-case dates are a streaming aggregation whose updated groups are
-  merged into a keyed table, which also yields exactly-once alerts.
-
-All merges are idempotent, so a batch replayed after a restart changes
-nothing, and results do not depend on arrival order.
+Reports arrive in any order and batch split, are revised and arrive again.
+The streams therefore keep every report and never rewrite one; the table that
+a job returns is read off the kept reports:
+
+* the current table, timely new cases and late-report counts choose or count
+  the kept reports when they are read;
+* state totals are computed anew for just the dates that a batch touches and
+  appended, the newest total of a state and date being the valid one;
+* alerts of first cases come from a stream that remembers, in Spark's own
+  state, the counties it has reported.
+
+So results don't depend on arrival order, and neither a restart nor a
+replayed batch changes them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from countylens.functions import lag_days, month_start, utc_date
-from countylens.plans.cases import CURRENT_COLUMNS, _new_counts, merge_reports, state_totals
+from countylens.operators.winners import winner_per_key
+from countylens.plans.cases import CURRENT_COLUMNS, current_reports, new_cases_per_county, state_totals
 from countylens.session import fresh_dir
 from countylens.sources.schemas import CASE_REPORTS
-from countylens.streaming.tables import PartitionedTable, is_directory, read_rows
+from countylens.sources.writers import append_table
+from countylens.streaming.files import StreamPaths, append_stream, read_rows, read_table_stream, start
 
-CURRENT_SCHEMA = StructType([CASE_REPORTS[c] for c in CURRENT_COLUMNS])
+REPORT_SCHEMA = StructType([CASE_REPORTS[c] for c in CURRENT_COLUMNS])
+COUNTY_SCHEMA = StructType([*REPORT_SCHEMA, StructField("too_late", BooleanType())])
+TOTALS_SCHEMA = "state string, date date, cases long, deaths long, n_places long, batch long"
+FIRST_CASES_SCHEMA = "fips long, state string, county string, first_date date, first_reported_at timestamp"
 TOO_LATE_MICROS = 336 * 3600 * 1_000_000
 
 
-def read_table_stream(spark: SparkSession, base: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` below ``base`` with a declared schema.
-
-    ``<base>/<name>.parquet`` may be a folder of part files or a single file.
-    """
-    path = f"{base.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
-
-
 def read_report_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
                        table: str | None = "case_reports") -> DataFrame:
     """The case report feed: a table below ``source``, or with ``table=None``
@@ -60,222 +48,133 @@ def read_report_stream(spark: SparkSession, source: str, files_per_batch: int |
     return read_table_stream(spark, source, table, CASE_REPORTS, files_per_batch)
 
 
-@dataclass(frozen=True)
-class StreamPaths:
-    """Where one streaming job keeps its checkpoint and tables."""
-
-    root: str
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
-
-    def table(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-
-def _run(writer, checkpoint: str, once: bool = True):
-    query = writer.option("checkpointLocation", checkpoint)
-    query = query.trigger(availableNow=True) if once else query.trigger(processingTime="30 seconds")
-    handle = query.start()
-    if once:
-        handle.awaitTermination()
-    return handle
+def keep_reports(stream: DataFrame, paths: StreamPaths, once: bool = True):
+    """Append every report of the feed to ``reports``."""
+    return append_stream(stream.select(*CURRENT_COLUMNS), paths, "reports", once=once)
 
 
-def _current_batch(rows: DataFrame) -> DataFrame:
-    return merge_reports(None, rows).withColumn("month", month_start("date"))
+def kept_reports(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return read_rows(spark, paths.table("reports"), REPORT_SCHEMA)
 
 
-def _combine_current(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-    merged = merge_reports(existing.select(*CURRENT_COLUMNS) if existing is not None else None, batch)
-    return merged.withColumn("month", month_start("date"))
+def keep_state_totals(stream: DataFrame, paths: StreamPaths, once: bool = True):
+    """Keep the reports by month and append new totals of the dates that each batch touches."""
 
-
-def upsert_current(spark: SparkSession, batch: DataFrame, table: PartitionedTable) -> list:
-    """Merge one batch of reports into the current table; returns touched months."""
-    months = [r[0] for r in batch.select(month_start("date")).distinct().collect()]
-    return table.merge(_current_batch(batch), _combine_current, values=months)
-
-
-def run_case_upsert(spark: SparkSession, stream: DataFrame, paths: StreamPaths, once: bool = True):
-    """Keep ``paths.table('current')`` equal to the current table of all reports seen."""
-    table = PartitionedTable(spark, paths.table("current"), "month")
-
-    def each(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
-        upsert_current(spark, batch, table)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.select(*CURRENT_COLUMNS).withColumn("month", month_start("date")).persist()
+        append_table(batch, paths.table("reports"), ("month",))
+        months = [r[0] for r in batch.select("month").distinct().collect()]  # bounded by the calendar
+        reports = read_rows(spark, paths.table("reports"), batch.schema)
+        touched = reports.filter(F.col("month").isin(months)).join(batch.select("date").distinct(), "date", "left_semi")
+        totals = state_totals(current_reports(touched)).withColumn("batch", F.lit(batch_id).cast("long"))
+        append_table(totals, paths.table("state_totals"))
         batch.unpersist()
 
-    return _run(stream.writeStream.foreachBatch(each), paths.checkpoint, once)
-
-
-def run_state_totals(spark: SparkSession, stream: DataFrame, paths: StreamPaths, once: bool = True):
-    """Keep per-state daily totals corrected as revisions arrive."""
-    current = PartitionedTable(spark, paths.table("current"), "month")
-    totals = PartitionedTable(spark, paths.table("state_totals"), "month")
+    return start(stream.writeStream.foreachBatch(each), paths.progress("state_totals"), once)
 
-    def each(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
-        months = upsert_current(spark, batch, current)
-        if months:
-            fresh = state_totals(current.read(months).select(*CURRENT_COLUMNS)).withColumn("month", month_start("date"))
-            totals.replace_partitions(fresh)
-        batch.unpersist()
 
-    return _run(stream.writeStream.foreachBatch(each), paths.checkpoint, once)
+def newest_state_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The valid total of each state and date: that of the last batch that touched it."""
+    totals = read_rows(spark, paths.table("state_totals"), TOTALS_SCHEMA)
+    return winner_per_key(totals, ["state", "date"], ["batch"]).drop("batch")
 
 
 def too_late(max_micros: int = TOO_LATE_MICROS) -> F.Column:
     """Report published more than ``max_micros`` after the start of its date (UTC)."""
-    start = F.unix_date("date").cast("long") * F.lit(86_400_000_000)
-    return (F.unix_micros("reported_at") - start) > F.lit(max_micros)
+    start_of_day = F.unix_date("date").cast("long") * F.lit(86_400_000_000)
+    return (F.unix_micros("reported_at") - start_of_day) > F.lit(max_micros)
 
 
-def run_timely_current(spark: SparkSession, stream: DataFrame, paths: StreamPaths, once: bool = True):
-    """Current county table from reports arriving within 14 days of their date.
+def keep_county_reports(stream: DataFrame, paths: StreamPaths, once: bool = True):
+    """Append county reports, those that arrive within 14 days of their date apart from later ones."""
+    rows = stream.filter(F.col("fips").isNotNull()).select(*CURRENT_COLUMNS, too_late().alias("too_late"))
+    return append_stream(rows, paths, "county_reports", ("too_late",), once)
 
-    Ignored rows are counted per batch into ``ignored`` (partitioned by batch
-    id, so a replayed batch overwrites its own count).
-    """
-    current = PartitionedTable(spark, paths.table("current"), "month")
-    ignored = PartitionedTable(spark, paths.table("ignored"), "batch_id")
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.filter(F.col("fips").isNotNull()).persist()
-        late = too_late()
-        count = batch.agg(F.count_if(late).cast("long").alias("ignored_rows")).withColumn("batch_id", F.lit(batch_id))
-        ignored.replace_partitions(count)
-        upsert_current(spark, batch.filter(~late), current)
-        batch.unpersist()
+def county_reports(spark: SparkSession, paths: StreamPaths, late: bool = False) -> DataFrame:
+    """Timely county reports, or with ``late`` those that came too late to count."""
+    rows = read_rows(spark, paths.table("county_reports"), COUNTY_SCHEMA)
+    return rows.filter(F.col("too_late") == late).drop("too_late")
 
-    return _run(stream.writeStream.foreachBatch(each), paths.checkpoint, once)
 
-
-def _late_counts(rows: DataFrame) -> DataFrame:
-    """Per state and publication day: rows, late rows and the largest lag."""
-    lagged = rows.withColumn("lag_days", lag_days("reported_at", "date"))
-    out = lagged.groupBy("state", "published").agg(
+def late_counts(reports: DataFrame) -> DataFrame:
+    """Per state and publication day: distinct reports, late ones and the largest lag."""
+    rows = reports.select(*CURRENT_COLUMNS).distinct().withColumn("lag_days", lag_days("reported_at", "date"))
+    return rows.groupBy("state", utc_date("reported_at").alias("published")).agg(
         F.count("*").cast("long").alias("n_rows"),
         F.count_if(F.col("lag_days") > 1).cast("long").alias("n_late"),
         F.max("lag_days").cast("int").alias("max_lag_days"),
     )
-    return out.withColumn("published_month", month_start("published"))
 
 
-def _union_distinct(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = batch if existing is None else existing.select(*batch.columns).unionByName(batch)
-    return rows.distinct()
+def _with_cases(stream: DataFrame) -> DataFrame:
+    rows = stream.filter(F.col("fips").isNotNull() & (F.col("cases") >= 1))
+    return rows.select("fips", "state", "county", F.col("date").alias("first_date"),
+                       F.col("reported_at").alias("first_reported_at"))
 
 
-def run_late_counts(spark: SparkSession, stream: DataFrame, paths: StreamPaths, once: bool = True):
-    """Late-report counts per state and publication day.
+def alert_first_cases(stream: DataFrame, paths: StreamPaths, once: bool = True):
+    """Append one alert per county to ``alerts`` when the feed first shows it with a case.
 
-    Each batch's distinct rows (copies collapse in a partial aggregation) are
-    merged into ``seen`` by publication month; the counts of exactly those
-    months are then recomputed from ``seen``.  Both steps are idempotent, so
-    a replayed batch changes nothing.
+    The state holds one key per county; with it and the file sink no county is
+    reported twice, also not after a restart.
     """
-    seen = PartitionedTable(spark, paths.table("seen"), "published_month")
-    counts = PartitionedTable(spark, paths.table("late_counts"), "published_month")
+    return append_stream(_with_cases(stream).dropDuplicates(["fips"]), paths, "alerts", once=once)
 
-    def each(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select(*CURRENT_COLUMNS).distinct().withColumn("published", utc_date("reported_at"))
-        rows = rows.withColumn("published_month", month_start("published")).persist()
-        months = seen.merge(rows, _union_distinct)
-        if months:
-            counts.replace_partitions(_late_counts(seen.read(months).drop("published_month")))
-        rows.unpersist()
-
-    return _run(stream.writeStream.foreachBatch(each), paths.checkpoint, once)
-
-
-def first_case_groups(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation (partial per task): per county, the earliest date
-    with a case, its earliest publication and the place names of that row."""
-    rows = stream.filter(F.col("fips").isNotNull() & (F.col("cases") >= 1))
-    best = F.min(F.struct("date", "reported_at", "state", "county")).alias("_f")
-    out = rows.groupBy("fips").agg(best)
-    return out.select("fips", F.col("_f.state").alias("state"), F.col("_f.county").alias("county"),
-                      F.col("_f.date").alias("first_date"), F.col("_f.reported_at").alias("first_reported_at"))
 
+def keep_first_cases(stream: DataFrame, paths: StreamPaths, once: bool = True):
+    """Append a county's earliest date with a case whenever a batch may have changed it."""
+    first = F.min(F.struct("first_date", "first_reported_at", "state", "county")).alias("first")
+    groups = _with_cases(stream).groupBy("fips").agg(first)
 
-FIRST_CASE_COLUMNS = ["fips", "state", "county", "first_date", "first_reported_at"]
-
+    def each(batch: DataFrame, _batch_id: int) -> None:
+        append_table(batch.select("fips", "first.*"), paths.table("first_cases"))
 
-def _combine_first(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = batch if existing is None else existing.select(*batch.columns).unionByName(batch)
-    best = rows.groupBy("fips", "bucket").agg(
-        F.min(F.struct("first_date", "first_reported_at", "state", "county")).alias("_f"),
-        F.min("first_batch").alias("first_batch"),
-    )
-    return best.select("fips", "_f.state", "_f.county", "_f.first_date", "_f.first_reported_at", "first_batch", "bucket")
+    return start(groups.writeStream.outputMode("update").foreachBatch(each), paths.progress("first_cases"), once)
 
 
-def run_first_case_alerts(spark: SparkSession, stream: DataFrame, paths: StreamPaths, once: bool = True,
-                          buckets: int = 64):
-    """Two outputs: ``first_cases`` (order-free earliest case date per county,
-    with the batch that first saw the county) and ``alerts`` (partitioned by
-    batch: the counties first seen in that batch, so each county is emitted
-    exactly once across restarts and replays)."""
-    table = PartitionedTable(spark, paths.table("first_cases"), "bucket")
-    alerts = PartitionedTable(spark, paths.table("alerts"), "first_batch")
+def first_cases(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The earliest date with a case per county, whatever the order of arrival."""
+    found = read_rows(spark, paths.table("first_cases"), FIRST_CASES_SCHEMA)
+    return winner_per_key(found, ["fips"], ["first_date", "first_reported_at"], largest=False)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("first_batch", F.lit(batch_id).cast("long")).withColumn(
-            "bucket", F.pmod(F.col("fips"), F.lit(buckets))
-        ).persist()
-        touched = table.merge(batch, _combine_first)
-        if touched:
-            fresh = table.read(touched).filter(F.col("first_batch") == batch_id).select(*FIRST_CASE_COLUMNS, "first_batch")
-            alerts.replace_partitions(fresh)
-        batch.unpersist()
 
-    return _run(first_case_groups(stream).writeStream.outputMode("update").foreachBatch(each), paths.checkpoint, once)
-
-
-# Jobs: (spark, base) -> DataFrame.  Each run keeps its checkpoint and tables
-# in a new folder below the session's shared checkpoint folder.
+# Jobs: (spark, base) -> DataFrame.  Each run keeps its progress and tables in
+# a new folder below the session's shared checkpoint folder.
 
 
 def stream_case_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Current case table maintained from the report stream."""
     paths = StreamPaths(fresh_dir(spark, "stream_case_upsert"))
-    run_case_upsert(spark, read_report_stream(spark, base), paths)
-    return read_rows(spark, paths.table("current"), CURRENT_SCHEMA)
+    keep_reports(read_report_stream(spark, base), paths)
+    return current_reports(kept_reports(spark, paths))
 
 
 def stream_state_daily_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per-state daily totals maintained from the report stream."""
     paths = StreamPaths(fresh_dir(spark, "stream_state_daily_totals"))
-    run_state_totals(spark, read_report_stream(spark, base), paths)
-    return read_rows(spark, paths.table("state_totals"),
-                     "state string, date date, cases long, deaths long, n_places long")
+    keep_state_totals(read_report_stream(spark, base), paths)
+    return newest_state_totals(spark, paths)
 
 
 def stream_daily_new_cases(spark: SparkSession, base: str) -> DataFrame:
-    """Daily new cases from timely reports of the stream.
-
-    The stream keeps the timely current table; new cases are read off it by
-    the per-county window, so the result does not depend on arrival order.
-    """
+    """Daily new cases per county from the timely reports of the stream."""
     paths = StreamPaths(fresh_dir(spark, "stream_daily_new_cases"))
-    run_timely_current(spark, read_report_stream(spark, base), paths)
-    current = read_rows(spark, paths.table("current"), CURRENT_SCHEMA)
-    return _new_counts(current, ["fips"]).select("fips", "date", "cases", "new_cases")
+    keep_county_reports(read_report_stream(spark, base), paths)
+    return new_cases_per_county(county_reports(spark, paths)).select("fips", "date", "cases", "new_cases")
 
 
 def stream_late_report_counts(spark: SparkSession, base: str) -> DataFrame:
     """Late-report counts per state and publication day from the stream."""
     paths = StreamPaths(fresh_dir(spark, "stream_late_report_counts"))
-    run_late_counts(spark, read_report_stream(spark, base), paths)
-    return read_rows(spark, paths.table("late_counts"),
-                     "state string, published date, n_rows long, n_late long, max_lag_days int")
+    keep_reports(read_report_stream(spark, base), paths)
+    return late_counts(kept_reports(spark, paths))
 
 
 def stream_first_case_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """First case date per county from the stream."""
+    """First case date per county from the stream, each county alerted once on the way."""
     paths = StreamPaths(fresh_dir(spark, "stream_first_case_alerts"))
-    run_first_case_alerts(spark, read_report_stream(spark, base), paths)
-    return read_rows(spark, paths.table("first_cases"),
-                     "fips long, state string, county string, first_date date, first_reported_at timestamp")
+    alert_first_cases(read_report_stream(spark, base), paths)
+    keep_first_cases(read_report_stream(spark, base), paths)
+    return first_cases(spark, paths)

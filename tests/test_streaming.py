@@ -3,18 +3,21 @@ and a restart from the checkpoint neither loses nor repeats rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from countylens.plans.cases import CURRENT_COLUMNS, _new_counts, current_reports, new_cases_per_county, state_totals
+from countylens.functions import lag_days, utc_date
+from countylens.plans.cases import CURRENT_COLUMNS, current_reports, new_cases_per_county, state_totals
 from countylens.sources.loaders import parse_observations
 from countylens.sources.readers import Tables
-from countylens.sources.schemas import LABOR_OBSERVATIONS
+from countylens.sources.schemas import CASE_REPORTS, LABOR_OBSERVATIONS
 from countylens.streaming import cases as sc
-from countylens.streaming.labor import KEY, TYPED_SCHEMA, run_observation_ingest
-from countylens.streaming.tables import PartitionedTable, is_directory, read_rows
+from countylens.streaming.files import StreamPaths, read_rows
+from countylens.streaming.labor import TYPED_SCHEMA, add_observations, keep_observations
+from countylens.streaming.surges import SURGE_SCHEMA, stream_weekly_surges, warn_of_surges
 from tests.compare import same_rows
 
 
@@ -37,107 +40,130 @@ def _restarted(spark, run, feeds, name):
     a third run with nothing new must change nothing."""
     _reports, root, first, second = feeds
     src = f"{root}/{name}-feed"
-    paths = sc.StreamPaths(f"{root}/{name}")
+    paths = StreamPaths(f"{root}/{name}")
     _split(first, src, 3, 1)
-    run(spark, sc.read_report_stream(spark, src, files_per_batch=1, table=None), paths)
+    run(sc.read_report_stream(spark, src, files_per_batch=1, table=None), paths)
     _split(second, src, 3, 2)
-    run(spark, sc.read_report_stream(spark, src, files_per_batch=1, table=None), paths)
-    run(spark, sc.read_report_stream(spark, src, files_per_batch=1, table=None), paths)
+    run(sc.read_report_stream(spark, src, files_per_batch=1, table=None), paths)
+    run(sc.read_report_stream(spark, src, files_per_batch=1, table=None), paths)
     return paths
 
 
-def test_upsert_equals_current_table(spark, feeds):
-    reports = feeds[0]
-    paths = _restarted(spark, sc.run_case_upsert, feeds, "upsert")
-    got = PartitionedTable(spark, paths.table("current"), "").read().select(*CURRENT_COLUMNS).collect()
-    ok, why = same_rows(got, current_reports(reports).collect())
+def _assert_same(got, expected):
+    assert got.columns == expected.columns
+    ok, why = same_rows(got.collect(), expected.collect())
     assert ok, why
 
 
-def test_state_totals_follow_revisions(spark, feeds):
+def test_kept_reports_give_current_table_and_late_counts(spark, feeds):
     reports = feeds[0]
-    paths = _restarted(spark, sc.run_state_totals, feeds, "totals")
-    got = PartitionedTable(spark, paths.table("state_totals"), "").read().select("state", "date", "cases", "deaths", "n_places").collect()
-    ok, why = same_rows(got, state_totals(current_reports(reports)).collect())
-    assert ok, why
+    kept = sc.kept_reports(spark, _restarted(spark, sc.keep_reports, feeds, "reports"))
+    assert kept.count() == reports.count()
+    _assert_same(current_reports(kept), current_reports(reports))
+    rows = reports.select(*CURRENT_COLUMNS).distinct().withColumn("lag", lag_days("reported_at", "date"))
+    expected = rows.groupBy("state", utc_date("reported_at").alias("published")).agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("lag") > 1).alias("n_late"), F.max("lag").alias("max_lag_days"))
+    _assert_same(sc.late_counts(kept), expected)
+
+
+def test_state_totals_follow_revisions(spark, feeds):
+    paths = _restarted(spark, sc.keep_state_totals, feeds, "totals")
+    _assert_same(sc.newest_state_totals(spark, paths), state_totals(current_reports(feeds[0])))
+
+
+class LostProgress(StreamPaths):
+    """The same tables, but nothing is known of the batches already done."""
+
+    def progress(self, name: str) -> str:
+        return super().progress(f"again/{name}")
+
+
+def test_replayed_batch_changes_no_total(spark, feeds):
+    """A stop after the tables were written but before the batch was marked as done."""
+    _reports, root, first, _second = feeds
+    src, paths = f"{root}/replay-feed", StreamPaths(f"{root}/replay")
+    _split(first, src, 1, 1)
+    sc.keep_state_totals(sc.read_report_stream(spark, src, table=None), paths)
+    sc.keep_state_totals(sc.read_report_stream(spark, src, table=None), LostProgress(paths.root))
+    _assert_same(sc.newest_state_totals(spark, paths), state_totals(current_reports(first)))
 
 
 def test_timely_new_cases_ignore_late_rows(spark, feeds):
-    reports = feeds[0]
-    paths = _restarted(spark, sc.run_timely_current, feeds, "timely")
-    current = PartitionedTable(spark, paths.table("current"), "").read().select(*CURRENT_COLUMNS)
-    got = _new_counts(current, ["fips"]).select("fips", "date", "cases", "new_cases")
-    timely = reports.filter(F.col("fips").isNotNull() & ~sc.too_late())
-    expected = new_cases_per_county(timely).select("fips", "date", "cases", "new_cases")
-    ok, why = same_rows(got.collect(), expected.collect())
-    assert ok, why
-    ignored = PartitionedTable(spark, paths.table("ignored"), "").read().agg(F.sum("ignored_rows")).first()[0]
-    late = reports.filter(F.col("fips").isNotNull() & sc.too_late()).count()
-    assert ignored == late
+    paths = _restarted(spark, sc.keep_county_reports, feeds, "timely")
+    counties = feeds[0].filter(F.col("fips").isNotNull())
+    _assert_same(new_cases_per_county(sc.county_reports(spark, paths)), new_cases_per_county(counties.filter(~sc.too_late())))
+    assert sc.county_reports(spark, paths, late=True).count() == counties.filter(sc.too_late()).count() > 0
 
 
-def test_late_counts_and_first_cases(spark, feeds):
-    reports = feeds[0]
-    paths = _restarted(spark, sc.run_late_counts, feeds, "late")
-    got = PartitionedTable(spark, paths.table("late_counts"), "").read().select("state", "published", "n_rows", "n_late", "max_lag_days")
-    rows = reports.select(*CURRENT_COLUMNS).distinct().withColumn("lag", sc.lag_days("reported_at", "date"))
-    expected = rows.groupBy("state", sc.utc_date("reported_at").alias("published")).agg(
-        F.count("*").cast("long"), F.count_if(F.col("lag") > 1).cast("long"), F.max("lag").cast("int"))
-    ok, why = same_rows(got.collect(), expected.collect())
-    assert ok, why
+def test_first_cases_and_alerts(spark, feeds):
+    paths = _restarted(spark, sc.keep_first_cases, feeds, "first")
+    hits = feeds[0].filter(F.col("fips").isNotNull() & (F.col("cases") >= 1))
+    first = hits.groupBy("fips").agg(F.min(F.struct("date", "reported_at")).alias("f"))
+    expected = first.select("fips", F.col("f.date").alias("first_date"), F.col("f.reported_at").alias("first_reported_at"))
+    _assert_same(sc.first_cases(spark, paths).select(*expected.columns), expected)
 
-    paths = _restarted(spark, sc.run_first_case_alerts, feeds, "first")
-    got = PartitionedTable(spark, paths.table("first_cases"), "").read().select("fips", "first_date", "first_reported_at").collect()
-    hits = reports.filter(F.col("fips").isNotNull() & (F.col("cases") >= 1))
-    first = hits.groupBy("fips").agg(F.min(F.struct("date", "reported_at")).alias("f")).select("fips", "f.date", "f.reported_at")
-    ok, why = same_rows(got, first.collect())
-    assert ok, why
-    alerts = PartitionedTable(spark, paths.table("alerts"), "").read()
-    assert alerts.count() == alerts.select("fips").distinct().count() == len(got)
+    paths = _restarted(spark, sc.alert_first_cases, feeds, "alerts")
+    alerts = read_rows(spark, paths.table("alerts"), sc.FIRST_CASES_SCHEMA)
+    assert alerts.count() == alerts.select("fips").distinct().count() == expected.count()
 
 
 def test_observation_ingest_deduplicates_across_batches(spark, sf0001):
     obs = Tables(spark, sf0001).labor_observations
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = f"{root}/feed"
-    paths = sc.StreamPaths(f"{root}/ingest")
+    paths = StreamPaths(f"{root}/ingest")
 
     def stream():
         return spark.readStream.schema(LABOR_OBSERVATIONS).option("maxFilesPerTrigger", 1).parquet(src)
 
     _split(obs, src, 3, 1)
-    run_observation_ingest(spark, stream(), paths)
+    keep_observations(stream(), paths)
     _split(obs.sample(0.3, seed=5), src, 2, 2)  # keys seen before arrive again
-    run_observation_ingest(spark, stream(), paths)
-    PartitionedTable(spark, paths.table("observations"), "year").append_new(parse_observations(obs), KEY)  # a replay
-    got = read_rows(spark, paths.table("observations"), TYPED_SCHEMA).collect()
-    ok, why = same_rows(got, parse_observations(obs).collect())
+    keep_observations(stream(), paths)
+    add_observations(obs, paths.table("observations"))  # a replay
+    got = read_rows(spark, paths.table("observations"), TYPED_SCHEMA)
+    ok, why = same_rows(got.select(*parse_observations(obs).columns).collect(), parse_observations(obs).collect())
     assert ok, why
 
 
-def test_table_stream_reads_single_file_tables(spark, sf0001):
-    assert not is_directory(spark, f"{sf0001}/case_reports.parquet")
-    paths = sc.StreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    sc.run_case_upsert(spark, sc.read_report_stream(spark, sf0001), paths)
-    assert PartitionedTable(spark, paths.table("current"), "").read().count() == current_reports(Tables(spark, sf0001).case_reports).count()
-
-
-def test_merge_that_stops_before_the_switch_loses_nothing(spark, feeds):
-    reports, root, first, second = feeds
-    table = PartitionedTable(spark, f"{root}/stopped", "month")
-    sc.upsert_current(spark, first, table)
-    before = table.read().count()
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(PartitionedTable, "_switch", lambda *_: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            sc.upsert_current(spark, second, table)
-    again = PartitionedTable(spark, table.path, "month")
-    assert again.read().count() == before
-    sc.upsert_current(spark, second, again)
-    ok, why = same_rows(again.read().select(*CURRENT_COLUMNS).collect(), current_reports(reports).collect())
-    assert ok, why
-
+def test_surges_do_not_depend_on_batches(spark, sf0001):
+    """The feed in order of publication, in three parts with a restart before each."""
+    reports = Tables(spark, sf0001).case_reports
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, paths = f"{root}/feed", StreamPaths(f"{root}/surges")
+    cuts = [dt.datetime(2020, 1, 1), dt.datetime(2020, 9, 2, 7), dt.datetime(2021, 6, 1), dt.datetime(2024, 1, 1)]
+    for low, high in zip(cuts, cuts[1:]):
+        part = reports.filter((F.col("reported_at") >= F.lit(low)) & (F.col("reported_at") < F.lit(high)))
+        part.unionAll(part.limit(50)).coalesce(1).write.mode("append").parquet(src)
+        warn_of_surges(sc.read_report_stream(spark, src, files_per_batch=1, table=None), paths)
+    got = read_rows(spark, paths.table("surges"), SURGE_SCHEMA)
+    assert got.count() > 0
+    _assert_same(got, stream_weekly_surges(spark, sf0001))
+
+
+def test_surge_waits_until_its_week_is_closed(spark):
+    """Invented counts: 10, 20 and 60 cases at the end of three weeks from Monday, 1 June 2020."""
+    def report(day, cases, fips=1):
+        return fips, "Ohm", "Ash", day, cases, 0, dt.datetime.combine(day, dt.time(12))
 
-def test_table_without_rows_reads_as_declared(spark, feeds):
-    found = read_rows(spark, f"{feeds[1]}/never-written", sc.CURRENT_SCHEMA)
-    assert found.columns == CURRENT_COLUMNS and found.count() == 0
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, paths = f"{root}/feed", StreamPaths(f"{root}/surges")
+    weeks = [report(dt.date(2020, 6, 7), 10), report(dt.date(2020, 6, 14), 20), report(dt.date(2020, 6, 21), 60)]
+
+    def feed(rows):
+        frame = spark.createDataFrame(rows, sc.REPORT_SCHEMA).select(*CASE_REPORTS.fieldNames())
+        frame.coalesce(1).write.mode("append").parquet(src)
+        warn_of_surges(sc.read_report_stream(spark, src, table=None), paths)
+        return [tuple(r) for r in read_rows(spark, paths.table("surges"), SURGE_SCHEMA).collect()]
+
+    assert feed(weeks) == []
+    assert feed([report(dt.date(2020, 7, 5), 1, fips=2)]) == []  # 20 days after the Monday of the third week
+    assert feed([report(dt.date(2020, 7, 6), 1, fips=2)]) == [(1, dt.date(2020, 6, 15), 40, 10)]
+    assert feed([report(dt.date(2020, 9, 6), 1, fips=2)]) == [(1, dt.date(2020, 6, 15), 40, 10)]
+
+
+def test_single_file_tables_and_unwritten_tables(spark, sf0001):
+    paths = StreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert sc.kept_reports(spark, paths).count() == 0
+    sc.keep_reports(sc.read_report_stream(spark, sf0001), paths)
+    assert sc.kept_reports(spark, paths).count() == Tables(spark, sf0001).case_reports.count()
