@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countylens.functions import fold_case, place_key, region_code, strip_ws
+from countylens.operators.similar_names import most_similar_names
 from countylens.sources.loaders import clean_table
 from countylens.sources.loaders import load_county_outcomes as _load_counties
 from countylens.sources.readers import Tables
@@ -68,6 +69,23 @@ def unmatched(counties: DataFrame, keys: DataFrame, points: DataFrame) -> DataFr
     return out.filter(F.col("reason").isNotNull()).select("county_fips", "reason", "state_abbr", "place_key")
 
 
+def suggested_areas(names: DataFrame, areas: DataFrame) -> DataFrame:
+    """Up to three labour areas of the same state for each county name that may be misspelt.
+
+    ``names`` holds ``county_fips``, ``name`` and ``state_abbr``.  An area is
+    known by its text without the state and a final "County" or "Parish".
+    """
+    text = strip_ws("area_text")
+    named = areas.filter((F.col("area_type_code") == "F") & text.contains(", ")).groupBy("area_code").agg(F.min(text).alias("text"))
+    candidates = named.select(
+        "area_code", fold_case(F.regexp_extract("text", r"(?s), ((?:(?!, ).)*)$", 1)).alias("_state"),
+        F.regexp_replace("text", r"(?is)( County| Parish)?, (?:(?!, ).)*$", "").alias("name"))
+    wanted = names.select("county_fips", "name", fold_case("state_abbr").alias("_state"))
+    found = most_similar_names(wanted, candidates, "county_fips", "area_code", ["_state"])
+    return found.join(names.select("county_fips", "name"), "county_fips").select(
+        "county_fips", "rank", "name", "area_code", "similarity")
+
+
 def region_codes(outcomes: DataFrame) -> DataFrame:
     """Five-digit region code text per county."""
     rows = outcomes.dropDuplicates(["county_fips"])
@@ -109,6 +127,15 @@ def unmatched_places(spark: SparkSession, base: str) -> DataFrame:
     return unmatched(counties, place_keys(counties, t.labor_areas), centroids(t.geocodes))
 
 
+def unmatched_place_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Areas that the counties without a labour area may mean."""
+    t = Tables(spark, base)
+    counties = clean_counties(t)
+    lost = place_keys(counties, t.labor_areas).filter(F.col("area_code").isNull()).select("county_fips")
+    names = counties.join(lost, "county_fips", "left_semi").withColumnRenamed("county_name", "name")
+    return suggested_areas(names, t.labor_areas)
+
+
 def region_code_keys(spark: SparkSession, base: str) -> DataFrame:
     """Region code text per county."""
     return region_codes(Tables(spark, base).county_outcomes)
