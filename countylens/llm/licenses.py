@@ -5,6 +5,7 @@ compared with a template by the Dice coefficient of their word bigrams.  A
 stretch can begin and end at any bigram that it shares with the template, so a
 notice is found within a sentence too.  To reach the threshold it must hold one
 of the template's few telling bigrams; templates are compared only around these.
+A short notice must also hold the words that name the licence, and no "not".
 """
 
 from __future__ import annotations
@@ -34,7 +35,13 @@ NAMES = {
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
+    "BSL-1.0": ("the Boost Software License, Version 1.0",),
+    "EPL-1.0": ("the Eclipse Public License, version 1.0",),
+    "EPL-2.0": ("the Eclipse Public License, version 2.0",),
+    "Unlicense": ("the Unlicense",),
     "CC0-1.0": ("CC0 1.0", "the Creative Commons CC0 1.0 Universal License"),
+    "CC-BY-3.0": ("CC BY 3.0", "a Creative Commons Attribution 3.0 Unported License"),
+    "CC-BY-SA-3.0": ("CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike 3.0 Unported License"),
     "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
@@ -47,6 +54,18 @@ NAMES = {
 #: Words that put a work under a licence.
 FRAMES = ("Licensed under {}", "Released under {}", "Distributed under {}", "Available under {}", "Under the terms of {}",
           "This work is licensed under {}", "This program is licensed under {}")
+#: The short names of licences, and how notices use them.
+SHORT_NAMES = {
+    "Apache-2.0": ("Apache 2.0",), "MIT": ("MIT",), "ISC": ("ISC",), "BSD-2-Clause": ("BSD 2-Clause",),
+    "BSD-3-Clause": ("BSD 3-Clause",), "MPL-2.0": ("MPL 2.0", "MPLv2"), "GPL-2.0": ("GPL 2.0", "GPLv2", "GPL v2"),
+    "GPL-3.0": ("GPL 3.0", "GPLv3", "GPL v3"), "LGPL-2.1": ("LGPL 2.1", "LGPLv2.1"), "LGPL-3.0": ("LGPL 3.0", "LGPLv3", "LGPL v3"),
+    "AGPL-3.0": ("AGPL 3.0", "AGPLv3", "AGPL v3"), "BSL-1.0": ("Boost 1.0",), "EPL-1.0": ("EPL 1.0",), "EPL-2.0": ("EPL 2.0",),
+}
+SHORT_FRAMES = ("Licensed under {}", "Licensed under the {} license", "Released under the {} license", "{} licensed", "License: {}")
+#: Words that don't tell one licence from another.
+_COMMON = {"the", "a", "license", "version", "0", "international", "universal", "unported"}
+#: Words that turn a notice into its opposite when they stand in it or just before it.
+_DENIALS = {"not", "never", "cannot", "isn", "aren", "wasn", "weren"}
 _BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
     the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
     list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
@@ -65,6 +84,9 @@ TEXTS = {
     "BSD-3-Clause": f"""{_BSD_START} 3. Neither the name of the copyright holder nor the names of its contributors may be
         used to endorse or promote products derived from this software without specific prior written permission.
         {_BSD_END}""",
+    "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+        purpose, commercial or non-commercial, and by any means.""",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
@@ -126,6 +148,8 @@ class Template:
     size: int
     fewest: int  # bigrams that a match shares
     most: int  # bigrams that a match has
+    name: str = ""  # what a notice calls the licence
+    words: frozenset[str] = frozenset()  # words of the name that a match must hold
 
 
 @dataclass(frozen=True)
@@ -143,17 +167,22 @@ def templates(least: float) -> Templates:
     With a and b bigrams, of which at most min(a, b) are shared, the
     coefficient is at most 2 min(a, b) / (a + b).  A match thus shares so many
     of a template's b bigrams that it can't do without any of a few of them.
-    Long words are the rarest in texts, so their bigrams are taken for that.
+    Names and long words are the rarest in texts, so their bigrams are taken for that.
     """
-    notices = {(name, frame.format(said)): None for name, ways in NAMES.items() for way in ways
+    notices = {(name, frame.format(said), said): None for name, ways in NAMES.items() for way in ways
                for said in (way, re.sub("^(the|a) ", "", way)) for frame in FRAMES}
+    notices |= {(name, frame.format(said), said): None for name, ways in SHORT_NAMES.items() for said in ways
+                for frame in SHORT_FRAMES}
+    notices |= {(name, f"SPDX-License-Identifier: {name}", name): None for name in NAMES}
     every, telling = [], defaultdict(list)
-    for order, (name, text) in enumerate([*notices, *HEADERS, *TEXTS.items()]):
+    for order, (name, text, said) in enumerate([*notices, *((n, t, "") for n, t in [*HEADERS, *TEXTS.items()])]):
         pairs = bigrams(text)
+        words = frozenset(w.lower() for w in _WORD.findall(said)) - _COMMON
         fewest = ceil(len(pairs) * least / (2 - least) - 1e-9)
-        every.append(Template(name, Counter(pairs), len(pairs), fewest, floor(len(pairs) * (2 - least) / least + 1e-9)))
+        every.append(Template(name, Counter(pairs), len(pairs), fewest, floor(len(pairs) * (2 - least) / least + 1e-9),
+                              said, words))
         spared = len(pairs)
-        for pair, n in sorted(every[-1].pairs.items(), key=lambda p: (-len(p[0][0]) - len(p[0][1]), p[0])):
+        for pair, n in sorted(every[-1].pairs.items(), key=lambda p: (words.isdisjoint(p[0]), -len("".join(p[0])), p[0])):
             if spared < fewest:
                 break
             telling[pair].append(order)
@@ -191,6 +220,16 @@ def _likely(pairs: list[Pair], near: list[int], t: Template, least: float) -> It
             yield best
 
 
+def _meant(text: str, pairs: list[Pair], t: Template, first: int, last: int) -> bool:
+    """Whether a stretch like the notice ``t`` names its licence and doesn't deny it."""
+    if not t.name:
+        return True
+    words = {w for pair in pairs[first:last + 1] for w in pair}
+    before = {w for pair in pairs[max(0, first - 3):first] for w in pair}
+    # Two words are a notice only with the name as it is written: "mit" is also a German word.
+    return t.words <= words and _DENIALS.isdisjoint(words | before) and (t.size > 1 or t.name in text)
+
+
 def scan(text: str, known: Templates) -> list[tuple[str, float, int, int]]:
     """Licence, coefficient, start and end of each notice in ``text``.
 
@@ -204,7 +243,8 @@ def scan(text: str, known: Templates) -> list[tuple[str, float, int, int]]:
             for order in known.telling[pair]:
                 near[order].append(k)
     found = [(-more, first, order, last, score) for order, places in near.items()
-             for more, score, first, last in _likely(pairs, places, known.every[order], known.least)]
+             for more, score, first, last in _likely(pairs, places, known.every[order], known.least)
+             if _meant(text, pairs, known.every[order], first, last)]
     if not found:
         return []
     places = [m.span() for m in _WORD.finditer(text)]
