@@ -18,10 +18,16 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def broadcast_if_small(df: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
-    """Mark a materialised table of a few narrow columns for broadcast if it
-    has at most ``most_rows`` rows; a larger one is joined by a shuffle."""
-    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+def broadcast_if_small(df: DataFrame, most_rows: int = 2_000_000, most_text: int = 64 << 20) -> DataFrame:
+    """Mark a materialised table of a few narrow columns for broadcast if it has at
+    most ``most_rows`` rows and its texts ``most_text`` bytes; a larger one is
+    joined by a shuffle."""
+    if df.limit(most_rows + 1).count() > most_rows:
+        return df
+    texts = [F.coalesce(F.octet_length(f"`{c}`"), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    if texts and (df.agg(F.sum(sum(texts, F.lit(0)))).first()[0] or 0) > most_text:
+        return df
+    return F.broadcast(df)
 
 
 def texts_as_bytes(column: pa.ChunkedArray | pa.Array) -> Iterator[bytes]:
