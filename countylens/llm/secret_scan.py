@@ -10,6 +10,7 @@ words cover, the path of its document, and the words around it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,8 +27,8 @@ from countylens.session import checkpointed
 
 #: Labelled findings the forest is fitted on, at most.
 FIT_FINDINGS = 50_000
-#: The dictionary: the most frequent words of the corpus with at least four letters.
-DICTIONARY_WORDS = 20_000
+#: The dictionary: words of at least four letters that make up at least this share of all words, so at most 200,000.
+DICTIONARY_SHARE = 1 / 200_000
 #: Words on each side of a candidate, and slots into which their hashes are counted.
 NEIGHBOURS, WORD_SLOTS, PATH_SLOTS = 4, 64, 16
 TREES, DEPTH = 40, 8
@@ -61,12 +62,14 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
             rows = []
             for doc_id, where, text in zip(batch.column("doc_id").to_pylist(), batch.column("path").to_pylist(), batch.column("text")):
                 text = text.as_py() or ""
-                for m in _CANDIDATE.finditer(text):
-                    before = _NEAR.findall(text[max(0, m.start() - 80):m.start()].lower())[::-1]
-                    after = _NEAR.findall(text[m.end():m.end() + 80].lower())
-                    rows.append((doc_id, where, *m.span(), m[0], before[:NEIGHBOURS], after[:NEIGHBOURS]))
-            words = pa.list_(pa.string())
-            kinds = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.string(), words, words]
+                found = list(_CANDIDATE.finditer(text))
+                words = list(_NEAR.finditer(text)) if found else []
+                for m in found:
+                    before = words[max(0, (at := bisect_right(words, m.start(), key=re.Match.end)) - NEIGHBOURS):at][::-1]
+                    after = words[(at := bisect_left(words, m.end(), key=re.Match.start)):at + NEIGHBOURS]
+                    rows.append((doc_id, where, *m.span(), m[0], *([w[0].lower() for w in near] for near in (before, after))))
+            near = pa.list_(pa.string())
+            kinds = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.string(), near, near]
             columns = list(zip(*rows)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              [c.split()[0] for c in FINDING.split(", ")])
@@ -91,8 +94,9 @@ def corpus_statistics(docs: DataFrame) -> Corpus:
     for pair, n in pairs.collect():  # at most 65,536 rows
         counts[pair] += n
     counts = counts.reshape(256, 256)
-    frequent = (word_counts(docs).filter(F.col("word").rlike("^[a-z]{4,}$")).orderBy(F.desc("n"), "word")
-                .limit(DICTIONARY_WORDS))
+    words = checkpointed(word_counts(docs))
+    least = (words.agg(F.sum("n")).first()[0] or 0) * DICTIONARY_SHARE
+    frequent = words.filter(F.col("word").rlike("^[a-z]{4,}$") & (F.col("n") >= least)).select("word")
     return Corpus(-np.log(counts / counts.sum(axis=1, keepdims=True)), frozenset(r.word for r in frequent.collect()))
 
 
@@ -125,7 +129,7 @@ def features(value: str, path: str | None, before: list[str], after: list[str],
 
 def with_features(findings: DataFrame, corpus: Corpus) -> DataFrame:
     """``findings`` with their ``features`` as a vector."""
-    shared = findings.sparkSession.sparkContext.broadcast(corpus)  # at most 64 Ki pairs and DICTIONARY_WORDS words
+    shared = findings.sparkSession.sparkContext.broadcast(corpus)  # at most 64 Ki pairs and 200,000 words
 
     @F.arrow_udf("array<double>")
     def each(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -150,17 +154,18 @@ def fit_forest(labelled: DataFrame, corpus: Corpus) -> RandomForestClassificatio
     return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1, featureSubsetStrategy="onethird").fit(rows)
 
 
-def scan_secrets(docs: DataFrame, labelled: DataFrame, path: str = "source") -> DataFrame:
+def scan_secrets(docs: DataFrame, labelled: DataFrame, path: str = "source", found: DataFrame | None = None) -> DataFrame:
     """A row for each candidate in ``docs``, with the forest's judgement.
 
     Returns ``doc_id``, ``start`` and ``end`` in characters, ``value_sha256``
     in place of the string itself, ``score`` and ``is_secret``.  Null and empty
     texts have no candidates.  Without labelled findings of both kinds every
-    candidate is kept: its score is null and ``is_secret`` true.
+    candidate is kept: its score is null and ``is_secret`` true.  ``found`` are
+    the candidates, if they have been searched before.
     """
     corpus = corpus_statistics(docs)
     model = fit_forest(labelled, corpus)
-    found = find_candidates(docs, path)
+    found = find_candidates(docs, path) if found is None else found
     if model:
         found = model.transform(with_features(found, corpus)).withColumn("score", vector_to_array("probability")[1])
     else:
