@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countylens.operators.winners import winner_per_key
-from countylens.plans.cases import PLACE, new_cases_per_county, rolling_average, with_place
+from countylens.plans.cases import PLACE, new_cases_per_county, with_average, with_place
 from countylens.sources.readers import Tables, read_table
 from countylens.sources.writers import stored, with_month
 
@@ -47,24 +47,20 @@ def waves(reports: DataFrame, population: DataFrame, threshold: float = 10.0, ga
 
     A day is high when the seven-day average of new cases per 100,000
     residents reaches ``threshold``.  Days between two high days of a wave
-    belong to it, whatever their rate.
+    belong to it, whatever their rate; running totals give their new cases.
     """
     people = population.filter((F.col("year") == year) & (F.col("population") >= 1)).groupBy(F.col("county_fips").alias("fips")).agg(
         F.max("population").alias("population"))
-    daily = new_cases_per_county(reports)
-    days = daily.select("fips", "date", "new_cases").join(rolling_average(daily), ["fips", "date"]).join(people, "fips")
-    days = days.withColumn("rate", F.round(100_000 * F.col("avg_new_cases") / F.col("population"), 6))
-    days = days.withColumn("high", F.when(F.col("rate") >= threshold, F.col("date")))
     order = Window.partitionBy("fips").orderBy("date")
-    before = F.last("high", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.first("high", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
-    days = days.withColumns({"before": before, "after": after})
-    near = F.coalesce(F.datediff("after", "before") <= gap, F.lit(False))
-    days = days.withColumn("wave", F.count_if(F.col("high").isNotNull() & ~near).over(order).cast("int"))
-    peak = F.max(F.when(F.col("high").isNotNull(), F.struct("rate", (-F.unix_date("date")).alias("earliest"))))
-    found = days.filter(F.col("high").isNotNull() | near).groupBy("fips", "wave").agg(
-        F.min("high").alias("start_date"), F.max("high").alias("end_date"), F.count("high").cast("int").alias("high_days"),
-        peak.alias("peak"), F.sum("new_cases").cast("long").alias("new_cases"))
+    days = with_average(new_cases_per_county(reports)).withColumn("total", F.sum("new_cases").over(order)).join(people, "fips")
+    high = days.withColumn("rate", F.round(100_000 * F.col("avg_new_cases") / F.col("population"), 6)).filter(F.col("rate") >= threshold)
+    begins = F.coalesce(F.datediff("date", F.lag("date").over(order)) > gap, F.lit(True))
+    high = high.withColumn("begins", begins).withColumn("wave", F.count_if("begins").over(order).cast("int"))
+    before = F.col("total") - F.coalesce("new_cases", F.lit(0))
+    found = high.groupBy("fips", "wave").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").cast("int").alias("high_days"),
+        F.max(F.struct("rate", (-F.unix_date("date")).alias("earliest"))).alias("peak"),
+        (F.max_by("total", "date") - F.min_by(before, "date")).alias("new_cases"))
     return found.select("fips", "wave", "start_date", F.date_from_unix_date(-F.col("peak.earliest")).alias("peak_date"), "end_date",
                         "high_days", F.col("peak.rate").alias("peak_rate"), "new_cases")
 
