import_text_files: count values while the tables are written

Symptom: Every text file was read and parsed twice, once to write its table and once to count its values.
Evidence: With 8.2 million rows in the seven files, 24.5 million rows were read in all, and the second parse of the case reports took 29 task seconds beside 50 for writing them.
Fix: The counts are metrics observed during the write, in a session of their own so that classifiers still run afterwards; each value is trimmed for the counts before they are taken, not once per count.
Effect: at 1 GB of input CPU 1961 -> 1107 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.70 -> 5.72 GB, longest task 70 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7851 -> 5991 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 64.84 -> 34.62 GB, longest task 58 -> 56 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1096 -> 1308 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.71 -> 5.74 GB, longest task 30 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,4 +1,4 @@
-"""Session helpers: where to put materialised data and checkpoints."""
+"""Session helpers: where to put materialised data and checkpoints, and where to observe metrics."""
 
 from __future__ import annotations
 
@@ -33,6 +33,19 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/countylens/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """Another session on the same cluster with the settings of ``spark``.
+
+    Metrics are observed there (``DataFrame.observe``): in a session that has
+    observed any, MLlib models with a summary can no longer be applied.
+    """
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if other.conf.get(key, None) != value:
+            other.conf.set(key, value)
+    return other
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's checkpoint directory at the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:

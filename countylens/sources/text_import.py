@@ -6,11 +6,12 @@ an import never fails for a stray marker; the report says how many there were.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructField, StructType, TimestampType
 
 from countylens.functions import strip_ws
+from countylens.session import sibling_session
 from countylens.sources import schemas
 from countylens.sources.writers import write_table
 
@@ -57,17 +58,19 @@ def import_table(spark: SparkSession, path: str, out: str, schema: StructType, s
 
     Returns for each column its name, the rows of the file, the values that
     are more than white space and, of these, the ones that aren't valid, all
-    counted in one pass over the file.
+    counted while the table is written.
     """
-    values = read_values(spark, path, schema.names, separator)
-    both = values.select(*[F.struct(F.col(f.name).alias("text"), typed(f.name, f.dataType).alias("value")).alias(f.name) for f in schema])
+    values = read_values(sibling_session(spark), path, schema.names, separator)
+    both = values.select(*[F.struct(F.coalesce(strip_ws(f.name) != "", F.lit(False)).alias("filled"),
+                                    typed(f.name, f.dataType).alias("value")).alias(f.name) for f in schema])
     counts = [F.count("*").alias("rows")]
     for number, name in enumerate(schema.names):
-        filled = F.coalesce(strip_ws(F.col(f"{name}.text")) != "", F.lit(False))
+        filled = F.col(f"{name}.filled")
         counts += [F.count_if(filled).alias(f"filled{number}"),
                    F.count_if(filled & F.col(f"{name}.value").isNull()).alias(f"unparsed{number}")]
-    write_table(both.select(*[F.col(f"{n}.value").alias(n) for n in schema.names]), out)
-    found = both.agg(*counts).first()
+    observed = Observation()
+    write_table(both.observe(observed, *counts).select(*[F.col(f"{n}.value").alias(n) for n in schema.names]), out)
+    found = observed.get
     return [(name, found["rows"], found[f"filled{i}"], found[f"unparsed{i}"]) for i, name in enumerate(schema.names)]
 
 
