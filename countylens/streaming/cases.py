@@ -63,10 +63,11 @@ def keep_state_totals(stream: DataFrame, paths: StreamPaths, once: bool = True):
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.select(*CURRENT_COLUMNS).withColumn("month", month_start("date")).persist()
+        earlier = read_rows(spark, paths.table("reports"), batch.schema)  # lists its files now, before the batch adds some
         append_table(batch, paths.table("reports"), ("month",))
         months = [r[0] for r in batch.select("month").distinct().collect()]  # bounded by the calendar
-        reports = read_rows(spark, paths.table("reports"), batch.schema)
-        touched = reports.filter(F.col("month").isin(months)).join(batch.select("date").distinct(), "date", "left_semi")
+        reports = earlier.filter(F.col("month").isin(months)).unionByName(batch)
+        touched = reports.join(batch.select("date").distinct(), "date", "left_semi")
         totals = state_totals(current_reports(touched)).withColumn("batch", F.lit(batch_id).cast("long"))
         append_table(totals, paths.table("state_totals"))
         batch.unpersist()

@@ -88,6 +88,35 @@ def test_replayed_batch_changes_no_total(spark, feeds):
     _assert_same(sc.newest_state_totals(spark, paths), state_totals(current_reports(first)))
 
 
+def test_totals_read_only_reports_of_earlier_batches(spark, feeds, monkeypatch):
+    _reports, root, first, _second = feeds
+    src, paths, files = f"{root}/reading-feed", StreamPaths(f"{root}/reading"), []
+
+    def append(rows, path, *partition_by):
+        append_rows(rows, path, *partition_by)
+        files.append(set(rows.inputFiles() if path == paths.table("state_totals") else spark.read.parquet(path).inputFiles()))
+
+    append_rows = sc.append_table
+    monkeypatch.setattr(sc, "append_table", append)
+    _split(first, src, 2, 1)
+    sc.keep_state_totals(sc.read_report_stream(spark, src, files_per_batch=1, table=None), paths)
+    kept, read, _kept_later, read_later = files
+    assert read == set()
+    assert read_later == kept
+
+
+def test_reports_without_a_date_count_in_no_total(spark):
+    """Invented reports, one of them again in a later batch."""
+    day = dt.date(2020, 6, 7)
+    rows = [(fips, "Ohm", "Ash", date, 5, None, dt.datetime(2020, 6, 8)) for fips, date in ((1, day), (2, day), (3, None), (None, day))]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, paths = f"{root}/feed", StreamPaths(f"{root}/totals")
+    for part in (rows[:3], rows[1:]):
+        spark.createDataFrame(part, sc.REPORT_SCHEMA).select(*CASE_REPORTS.fieldNames()).coalesce(1).write.mode("append").parquet(src)
+        sc.keep_state_totals(sc.read_report_stream(spark, src, table=None), paths)
+    assert [tuple(r) for r in sc.newest_state_totals(spark, paths).collect()] == [("Ohm", day, 15, None, 3)]
+
+
 def test_timely_new_cases_ignore_late_rows(spark, feeds):
     paths = _restarted(spark, sc.keep_county_reports, feeds, "timely")
     counties = feeds[0].filter(F.col("fips").isNotNull())
